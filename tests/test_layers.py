@@ -1,0 +1,24 @@
+"""Silver and gold tables against their DuckDB statements."""
+
+import pytest
+
+from terrace.plans import gold as G
+from terrace.plans import runs
+from terrace.plans import sql
+from tests.compare import assert_same_rows, duck
+
+
+@pytest.fixture(scope="module")
+def con(sf_dir):
+    return duck(sf_dir)
+
+
+def test_silver_quotes_matches_sql(spark, sf_dir, con):
+    df = runs.silver_quotes_frame(spark, sf_dir)
+    n = assert_same_rows(df, con, sql.load("silver_quotes"))
+    assert n > 0
+
+
+def test_portfolio_risk_profile_matches_sql(spark, sf_dir, con):
+    df = G.portfolio_risk_profile(runs.silver_quotes_frame(spark, sf_dir))
+    assert_same_rows(df, con, sql.load("portfolio_risk_profile"))

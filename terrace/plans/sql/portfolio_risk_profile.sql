@@ -5,7 +5,7 @@ WITH stats AS (
            round(CAST(stddev_samp(daily_return) AS DECIMAL(38,10)), 4)::DOUBLE AS volatility,
            round(CAST(max(daily_return) AS DECIMAL(38,10)), 4)::DOUBLE AS max_daily_gain,
            round(CAST(min(daily_return) AS DECIMAL(38,10)), 4)::DOUBLE AS max_daily_loss,
-           CAST(round(CAST(avg(volume) AS DECIMAL(38,10)), 0) AS BIGINT) AS avg_daily_volume,
+           CAST(round(CAST(avg(volume) AS DECIMAL(38,4)), 0) AS BIGINT) AS avg_daily_volume,
            round(CAST(max(close) AS DECIMAL(38,10)), 2)::DOUBLE AS max_price,
            round(CAST(min(close) AS DECIMAL(38,10)), 2)::DOUBLE AS min_price
     FROM @silver_quotes@ AS s

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from terrace.plans import bronze as B
 from terrace.plans import gold as G
+from terrace.plans import reports as R
 from terrace.plans import silver as S
 from terrace.session import run_dir
 from terrace.sources import raw
@@ -116,3 +117,165 @@ def portfolio_risk_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the per-ticker risk profile and return it as stored."""
     gold = G.portfolio_risk_profile(silver_quotes_frame(spark, source_dir))
     return _store(spark, gold, "gold", "gold", "portfolio_risk_profile")
+
+
+# ---------------------------------------------------------------- report defaults
+
+# Coverage the sources are documented to hold: trading days, ESG quarter-ends, energy years.
+COVERAGE_START = _dt.date(2014, 1, 1)
+COVERAGE_END = _dt.date(2025, 12, 31)
+FRESHNESS_AS_OF = _dt.date(2026, 1, 1)
+
+
+def _stocks(spark, source_dir):
+    return silver_quotes_frame(spark, source_dir)
+
+
+def _ma(spark, source_dir):
+    return G.quotes_moving_avg(_stocks(spark, source_dir))
+
+
+def _risk(spark, source_dir):
+    return G.portfolio_risk_profile(_stocks(spark, source_dir))
+
+
+def _trends(spark, source_dir):
+    return G.energy_trend_summary(silver_energy_frame(spark, source_dir))
+
+
+# ---------------------------------------------------------------- stock page
+
+
+def price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Close by date for every ticker over the documented coverage."""
+    return R.price_history(_stocks(spark, source_dir), None, COVERAGE_START, COVERAGE_END)
+
+
+def moving_average_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.moving_average_series(_ma(spark, source_dir))
+
+
+def volatility_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.volatility_ranking(_risk(spark, source_dir))
+
+
+def golden_cross_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.golden_cross_counts(_ma(spark, source_dir))
+
+
+def volatility_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.volatility_range(_risk(spark, source_dir))
+
+
+def top_growth_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.top_growth_tickers(_stocks(spark, source_dir), k=1)
+
+
+def intraday_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.intraday_returns(_stocks(spark, source_dir))
+
+
+def freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.freshness(_stocks(spark, source_dir), FRESHNESS_AS_OF)
+
+
+# ---------------------------------------------------------------- ESG page
+
+
+def esg_risk_by_sector(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.esg_risk_by_sector(silver_esg_frame(spark, source_dir))
+
+
+def esg_risk_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.esg_risk_trend(silver_esg_frame(spark, source_dir))
+
+
+def risk_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.risk_distribution(silver_esg_frame(spark, source_dir))
+
+
+def company_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.company_comparison(silver_esg_frame(spark, source_dir))
+
+
+def sector_headlines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.sector_headlines(silver_esg_frame(spark, source_dir))
+
+
+def company_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the company dimension and return it as stored."""
+    dim = R.company_dimension(silver_esg_frame(spark, source_dir))
+    return _store(spark, dim, "star", "gold", "company_dimension")
+
+
+def esg_score_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the ESG fact table and return it as stored."""
+    facts = R.esg_score_facts(silver_esg_frame(spark, source_dir))
+    return _store(spark, facts, "star", "gold", "esg_score_facts")
+
+
+def esg_adjusted_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.esg_adjusted_risk(_risk(spark, source_dir), R.company_comparison(silver_esg_frame(spark, source_dir)))
+
+
+def sector_returns_vs_esg(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.sector_returns_vs_esg(
+        _stocks(spark, source_dir), silver_esg_frame(spark, source_dir), raw.companies(spark, source_dir)
+    )
+
+
+# ---------------------------------------------------------------- energy page
+
+
+def total_capacity_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.total_capacity_by_year(_trends(spark, source_dir))
+
+
+def growth_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.growth_by_country(_trends(spark, source_dir))
+
+
+def capacity_factor_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.capacity_factor_trend(silver_energy_frame(spark, source_dir))
+
+
+def capacity_by_technology(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.capacity_by_technology(silver_energy_frame(spark, source_dir))
+
+
+def technology_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.technology_mix(silver_energy_frame(spark, source_dir))
+
+
+def technology_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.technology_growth(silver_energy_frame(spark, source_dir))
+
+
+def capacity_factor_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.capacity_factor_change(silver_energy_frame(spark, source_dir))
+
+
+def top_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.top_countries(_trends(spark, source_dir), k=3)
+
+
+def implied_capacity_factor(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.implied_capacity_factor(silver_energy_frame(spark, source_dir))
+
+
+# ---------------------------------------------------------------- all pages
+
+
+def headline_counters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.headline_counters(
+        _stocks(spark, source_dir), silver_esg_frame(spark, source_dir), silver_energy_frame(spark, source_dir)
+    )
+
+
+def approx_headline_counters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.headline_counters(
+        _stocks(spark, source_dir),
+        silver_esg_frame(spark, source_dir),
+        silver_energy_frame(spark, source_dir),
+        approximate=True,
+    )

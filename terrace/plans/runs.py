@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from terrace.plans import bronze as B
 from terrace.plans import gold as G
 from terrace.plans import reports as R
+from terrace.plans import refresh as RF
 from terrace.plans import silver as S
+from terrace.operators import quality as Q
 from terrace.session import run_dir
 from terrace.sources import raw
 from terrace.sources import storage as st
@@ -279,3 +281,137 @@ def approx_headline_counters(spark: SparkSession, source_dir: str) -> DataFrame:
         silver_energy_frame(spark, source_dir),
         approximate=True,
     )
+
+
+# ---------------------------------------------------------------- quality and profiles
+
+# Periods the sources are documented to cover, as date_coverage compares them.
+EXPECTED_COVERAGE = {
+    "stocks": ("2014-01-02", "2025-12-31"),
+    "esg": ("2014-03-31", "2025-12-31"),
+    "energy": ("2014", "2025"),
+}
+
+
+def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.source_profile(raw.quotes(spark, source_dir), raw.esg_scores(spark, source_dir), raw.energy_capacity(spark, source_dir))
+
+
+def distinct_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.distinct_values(raw.quotes(spark, source_dir), "ticker", "quote_rows")
+
+
+def energy_grand_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.grand_totals(
+        raw.energy_capacity(spark, source_dir),
+        ["capacity_mw", "generation_gwh"],
+        ["total_capacity_mw", "total_generation_gwh"],
+    )
+
+
+def _maybe(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
+    path = raw.source_path(source_dir, name)
+    return raw.read_raw(spark, source_dir, name) if st.path_exists(spark, path) else None
+
+
+def source_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and distinct entities per raw dataset plus a total; absent tables are skipped."""
+    return Q.source_totals(
+        {
+            "stocks": (_maybe(spark, source_dir, "quotes"), "ticker"),
+            "esg": (_maybe(spark, source_dir, "esg_scores"), "ticker"),
+            "energy": (_maybe(spark, source_dir, "energy_capacity"), "country"),
+        }
+    )
+
+
+def orphan_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.orphan_keys(raw.quotes(spark, source_dir), raw.esg_scores(spark, source_dir), "ticker", "quote_rows")
+
+
+def null_percentages(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.null_percentages(
+        {
+            "quotes": raw.quotes(spark, source_dir),
+            "esg_scores": raw.esg_scores(spark, source_dir),
+            "energy_capacity": raw.energy_capacity(spark, source_dir),
+        }
+    )
+
+
+def range_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.range_checks(raw.quotes(spark, source_dir), raw.esg_scores(spark, source_dir), raw.energy_capacity(spark, source_dir))
+
+
+def schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.schema_check(raw.quotes(spark, source_dir), Q.QUOTES_EXPECTED)
+
+
+def quotes_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write typed valid quotes and quarantined quotes; return the quarantine as stored."""
+    root = run_dir(spark, "quarantine")
+    valid, quarantine = Q.split_quarantine(raw.quotes(spark, source_dir))
+    v = st.table_overwrite(valid, root, "silver", "quotes_valid")
+    q = st.table_overwrite(quarantine, root, "quarantine", "quotes")
+    log.info("%d valid and %d quarantined quote rows", v.row_count, q.row_count)
+    return st.read_table(spark, q.path)
+
+
+def date_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.date_coverage(
+        _stocks(spark, source_dir), silver_esg_frame(spark, source_dir), silver_energy_frame(spark, source_dir), EXPECTED_COVERAGE
+    )
+
+
+def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze rows in, silver rows out, per dataset."""
+    q, e, n = raw.quotes(spark, source_dir), raw.esg_scores(spark, source_dir), raw.energy_capacity(spark, source_dir)
+    return Q.reconcile_counts(
+        {
+            "stocks": (B.bronze_quotes(q), S.silver_quotes(q)),
+            "esg": (B.bronze_esg(e), S.silver_esg(e)),
+            "energy": (B.bronze_energy(n), S.silver_energy(n)),
+        }
+    )
+
+
+# ---------------------------------------------------------------- refreshes and SQL access
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild all ten tables under a fresh root and return the inventory."""
+    return RF.full_refresh(spark, RF.Sources.read(spark, source_dir), run_dir(spark, "refresh"))
+
+
+def layer_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inventory of a root after a full refresh."""
+    root = run_dir(spark, "refresh")
+    RF.full_refresh(spark, RF.Sources.read(spark, source_dir), root).collect()
+    return RF.layer_inventory(spark, root)
+
+
+def layer_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RF.layer_status(layer_inventory(spark, source_dir))
+
+
+def register_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full refresh, then every stored table registered for SQL and counted through it."""
+    root = run_dir(spark, "refresh")
+    RF.full_refresh(spark, RF.Sources.read(spark, source_dir), root).collect()
+    return RF.register_and_count(spark, root)
+
+
+def sql_moving_avg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and register silver quotes, then run the moving-average statement over it."""
+    root = run_dir(spark, "sql")
+    st.table_overwrite(silver_quotes_frame(spark, source_dir), root, "silver", "stocks_clean")
+    st.register_layers(spark, root, [("silver", "stocks_clean")])
+    return RF.sql_moving_avg(spark)
+
+
+def sql_sector_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and register silver ESG, then run the sector statement over it."""
+    root = run_dir(spark, "sql")
+    st.table_overwrite(silver_esg_frame(spark, source_dir), root, "silver", "esg_clean")
+    st.register_layers(spark, root, [("silver", "esg_clean")])
+    return RF.sql_sector_summary(spark)

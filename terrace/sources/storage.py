@@ -222,7 +222,8 @@ def register_layers(
     """
     registered = []
     for layer, name in tables:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        db_location = f"{root.rstrip('/')}/_catalog/{layer}.db".replace("'", "\\'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{db_location}'")
         spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
         location = table_path(root, layer, name).replace("'", "\\'")
         spark.sql(f"CREATE TABLE `{layer}`.`{name}` USING {fmt} LOCATION '{location}'")

@@ -19,6 +19,7 @@ from terrace.plans import bronze as B
 from terrace.plans import gold as G
 from terrace.plans import reports as R
 from terrace.plans import refresh as RF
+from terrace.plans import scenarios as SC
 from terrace.plans import silver as S
 from terrace.operators import quality as Q
 from terrace.session import run_dir
@@ -415,3 +416,35 @@ def sql_sector_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     st.table_overwrite(silver_esg_frame(spark, source_dir), root, "silver", "esg_clean")
     st.register_layers(spark, root, [("silver", "esg_clean")])
     return RF.sql_sector_summary(spark)
+
+
+# ---------------------------------------------------------------- scenarios
+
+SCENARIO_FIRST_YEAR = 2014
+SCENARIO_LAST_YEAR = 2025
+
+
+def quarter_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SC.quarter_calendar(raw.companies(spark, source_dir), COVERAGE_START, COVERAGE_END)
+
+
+def dimension_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SC.dimension_grid(
+        raw.countries(spark, source_dir), raw.technologies(spark, source_dir), SCENARIO_FIRST_YEAR, SCENARIO_LAST_YEAR
+    )
+
+
+def baseline_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SC.baseline_lookup(raw.companies(spark, source_dir), raw.esg_scores(spark, source_dir))
+
+
+def esg_trend_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SC.esg_trend_backfill(
+        raw.companies(spark, source_dir), raw.esg_scores(spark, source_dir), COVERAGE_START, COVERAGE_END
+    )
+
+
+def capacity_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SC.capacity_projection(
+        raw.countries(spark, source_dir), raw.technologies(spark, source_dir), SCENARIO_FIRST_YEAR, SCENARIO_LAST_YEAR
+    )

@@ -1,6 +1,6 @@
 WITH q AS (
     SELECT c.sector, s.year, s.quarter, count(*) AS quote_rows,
-           round(CAST(avg(s.daily_return) AS DECIMAL(38,10)), 4)::DOUBLE AS avg_daily_return
+           round(CAST(CAST(avg(s.daily_return) AS VARCHAR) AS DECIMAL(38,17)), 4)::DOUBLE AS avg_daily_return
     FROM @silver_quotes@ AS s JOIN companies AS c ON s.ticker = c.ticker
     WHERE s.date IS NOT NULL
     GROUP BY c.sector, s.year, s.quarter

@@ -23,7 +23,9 @@ from terrace.plans import scenarios as SC
 from terrace.plans import silver as S
 from terrace.operators import quality as Q
 from terrace.session import run_dir
-from terrace.sources import raw
+from terrace.functions import columns as C
+from terrace.sources import csv as CSV
+from terrace.sources import raw, schemas
 from terrace.sources import storage as st
 
 log = logging.getLogger("terrace")
@@ -448,3 +450,54 @@ def capacity_projection(spark: SparkSession, source_dir: str) -> DataFrame:
     return SC.capacity_projection(
         raw.countries(spark, source_dir), raw.technologies(spark, source_dir), SCENARIO_FIRST_YEAR, SCENARIO_LAST_YEAR
     )
+
+
+# ---------------------------------------------------------------- storage layouts and CSV
+
+COMPACT_FILES = 2
+CSV_EXPORTS = (("quotes", "quotes", CSV.QUOTES_CSV_COLUMNS), ("esg_scores", "esg_scores", None), ("energy_capacity", "energy_capacity", None))
+
+
+def partitioned_quotes_write(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store silver quotes with one folder per year; return the stored table."""
+    path = st.table_path(run_dir(spark, "layout"), "silver", "stocks_clean_by_year")
+    st.partitioned_write(silver_quotes_frame(spark, source_dir), path, ["year"])
+    return st.read_partitioned(spark, path, schemas.STOCKS_CLEAN)
+
+
+def compact_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store bronze quotes, rewrite them into at most two files elsewhere, return the rewrite."""
+    root = run_dir(spark, "compact")
+    src = st.table_path(root, "bronze", "stocks_raw")
+    st.write_table(B.bronze_quotes(raw.quotes(spark, source_dir)).repartition(8), src)
+    written = st.compact_table(spark, src, st.table_path(root, "bronze_compacted", "stocks_raw"), COMPACT_FILES)
+    return st.read_table(spark, written.path)
+
+
+def clustered_quotes_write(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store gold moving averages clustered jointly on ticker and date; return the stored table."""
+    path = st.table_path(run_dir(spark, "layout"), "gold", "stocks_moving_avg_clustered")
+    st.zorder_write(G.quotes_moving_avg(silver_quotes_frame(spark, source_dir)), path, ["ticker", "date"])
+    return st.read_table(spark, path)
+
+
+def export_sources(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+    """Write the three raw sources as headed CSV folders under ``out_dir``; one row per dataset."""
+    rows = []
+    for dataset, table, columns in CSV_EXPORTS:
+        w = CSV.csv_export(raw.read_raw(spark, source_dir, table), f"{out_dir}/{dataset}", columns)
+        rows.append((dataset, w.row_count))
+    return spark.createDataFrame(rows, "dataset string, row_count bigint")
+
+
+def source_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    return export_sources(spark, source_dir, run_dir(spark, "csv"))
+
+
+def csv_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export quotes as CSV, ingest that folder into bronze with declared types; return bronze."""
+    root = run_dir(spark, "csv")
+    folder = f"{root}/landing/quotes"
+    CSV.csv_export(raw.quotes(spark, source_dir), folder, CSV.QUOTES_CSV_COLUMNS)
+    landed = B.ingest_stamp(CSV.csv_scan(spark, folder, schemas.QUOTES_CSV), C.SOURCE_TAG_QUOTES)
+    return _store(spark, landed, "csv", "bronze", "stocks_raw", root)

@@ -126,6 +126,15 @@ def partitioned_write(df: DataFrame, path: str, by: Sequence[str], fmt: str = DE
     return write_table(df.repartition(*by), path, "overwrite", fmt, partition_by=by)
 
 
+def read_partitioned(spark: SparkSession, path: str, schema, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Read a partitioned table with its declared schema and column order.
+
+    Partition values come from folder names; the declared schema keeps their
+    types (a null year stays a null int) and the original column order.
+    """
+    return spark.read.format(fmt).schema(schema).load(path).select(*[f.name for f in schema.fields])
+
+
 def compact_table(spark: SparkSession, src: str, dst: str, n_files: int, fmt: str = DEFAULT_FORMAT) -> Written:
     """Rewrite the table at ``src`` into at most ``n_files`` files at ``dst``; ``src`` is untouched.
 

@@ -23,6 +23,7 @@ from terrace.plans import scenarios as SC
 from terrace.plans import silver as S
 from terrace.operators import quality as Q
 from terrace.session import run_dir
+from terrace.streaming import incremental as INC
 from terrace.functions import columns as C
 from terrace.sources import csv as CSV
 from terrace.sources import raw, schemas
@@ -501,3 +502,32 @@ def csv_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     CSV.csv_export(raw.quotes(spark, source_dir), folder, CSV.QUOTES_CSV_COLUMNS)
     landed = B.ingest_stamp(CSV.csv_scan(spark, folder, schemas.QUOTES_CSV), C.SOURCE_TAG_QUOTES)
     return _store(spark, landed, "csv", "bronze", "stocks_raw", root)
+
+
+# ---------------------------------------------------------------- incremental loads
+
+APPEND_BATCHES_PER_RUN = 200
+# Share of landing batches treated as already processed before an incremental refresh.
+PROCESSED_SHARE = 0.8
+
+
+def quotes_append_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append-only bronze load in bounded runs until every landing batch is in, plus one idle rerun."""
+    root = run_dir(spark, "append")
+    table, ledger = st.table_path(root, "bronze", "stocks_raw_batches"), f"{root}/_ledger/quotes_batches"
+    quotes = raw.quotes(spark, source_dir)
+    while INC.append_load(spark, quotes, table, ledger, APPEND_BATCHES_PER_RUN):
+        pass
+    INC.append_load(spark, quotes, table, ledger, APPEND_BATCHES_PER_RUN)
+    return INC.read_bronze_batches(spark, table)
+
+
+def quotes_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build silver and gold from the earlier batches, then refresh the tickers the later ones touch."""
+    root = run_dir(spark, "incremental")
+    silver_path = st.table_path(root, "silver", "stocks_clean_by_ticker")
+    gold_path = st.table_path(root, "gold", "stocks_moving_avg_by_ticker")
+    quotes = raw.quotes(spark, source_dir)
+    last_batch = int(quotes.agg(F.max("batch_id")).first()[0] * PROCESSED_SHARE)
+    INC.build_by_ticker(spark, quotes.where(F.col("batch_id") <= last_batch), silver_path, gold_path)
+    return INC.incremental_refresh(spark, quotes, silver_path, gold_path, last_batch)

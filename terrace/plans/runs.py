@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.plans import bronze as B
+from terrace.plans import dashboard as D
 from terrace.plans import gold as G
 from terrace.plans import reports as R
 from terrace.plans import refresh as RF
@@ -531,3 +532,10 @@ def quotes_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFram
     last_batch = int(quotes.agg(F.max("batch_id")).first()[0] * PROCESSED_SHARE)
     INC.build_by_ticker(spark, quotes.where(F.col("batch_id") <= last_batch), silver_path, gold_path)
     return INC.incremental_refresh(spark, quotes, silver_path, gold_path, last_batch)
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the three layers, then refresh every dashboard dataset from the stored tables."""
+    root = run_dir(spark, "dashboard")
+    RF.full_refresh(spark, RF.Sources.read(spark, source_dir), root).collect()
+    return D.refresh_dashboards(spark, root)

@@ -243,3 +243,23 @@ def test_company_dimension_takes_latest_name(spark):
     dim = R.company_dimension(S.silver_esg(spark.createDataFrame(rows, schemas.ESG_SCORES))).first()
     assert (dim.company_name, dim.sector, dim.assessments) == ("New Name", "Energy", 3)
     assert (dim.first_assessed, dim.last_assessed) == (dt.date(2023, 3, 31), dt.date(2024, 3, 31))
+
+
+def test_normalize_union_and_conform(spark, tmp_path):
+    from terrace.operators import cleaning as CL
+
+    dl = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 2), 1.0, 2.0, 0.5, 1.5, 10, 1.4)],
+        "Date timestamp, Open double, High double, Low double, Close double, Volume bigint, `Adj Close` double",
+    )
+    a = CL.normalize_quotes(dl, "AAA")
+    assert a.columns == ["date", "ticker", "open", "high", "low", "close", "volume"]
+    assert a.first().date == "2024-01-02"
+    both = CL.union_feeds([a, None, CL.normalize_quotes(dl, "BBB"), a])
+    assert both.count() == 3
+    p1 = str(tmp_path / "f1")
+    a.write.parquet(p1)
+    read = CL.read_feeds(spark, [p1, str(tmp_path / "absent")], a.schema)
+    assert read.count() == 1
+    c = CL.conform_columns(a, {"symbol": "ticker", "px": F.col("close") * 2})
+    assert c.columns == ["symbol", "px"] and c.first().px == 3.0

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrace.functions import columns as C
+from terrace.operators.ranking import rank_descending
 from terrace.operators.timeseries import change_vs_previous
 
 # ------------------------------------------------------------------ stock page
@@ -55,15 +56,12 @@ def moving_average_series(ma: DataFrame, sizes: Sequence[int] = (7, 30, 90)) ->
 def volatility_ranking(risk: DataFrame) -> DataFrame:
     """Tickers by annualized volatility, most volatile first; ties share a rank, nulls get none.
 
-    The window has no partition key but runs on one row per ticker.
+    The rank is computed without a global window (see ``rank_descending``), so
+    the number of tickers is not bounded by what one task can hold.
     """
-    v = F.col("annualized_volatility_pct")
-    rank = F.rank().over(Window.orderBy(v.desc_nulls_last()))
-    return risk.select(
-        "ticker",
-        "annualized_volatility_pct",
-        "risk_category",
-        F.when(v.isNull(), F.lit(None).cast("int")).otherwise(rank).cast("int").alias("volatility_rank"),
+    base = risk.select("ticker", "annualized_volatility_pct", "risk_category")
+    return rank_descending(base, "annualized_volatility_pct", "volatility_rank").select(
+        "ticker", "annualized_volatility_pct", "risk_category", "volatility_rank"
     )
 
 

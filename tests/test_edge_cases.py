@@ -263,3 +263,15 @@ def test_normalize_union_and_conform(spark, tmp_path):
     assert read.count() == 1
     c = CL.conform_columns(a, {"symbol": "ticker", "px": F.col("close") * 2})
     assert c.columns == ["symbol", "px"] and c.first().px == 3.0
+
+
+def test_distributed_rank_matches_brute_force(spark, monkeypatch):
+    from terrace.operators import ranking
+
+    values = [5.0, 3.0, 5.0, None, 1.0, 9.0, 3.0, 3.0, 7.5, None, 0.0, -2.0] * 3
+    df = spark.createDataFrame([(f"T{i}", v) for i, v in enumerate(values)], "ticker string, v double")
+    expected = {f"T{i}": (None if v is None else 1 + sum(1 for w in values if w is not None and w > v)) for i, v in enumerate(values)}
+    for per_bucket in (1_000_000, 2, 1):  # one bucket, and several buckets
+        monkeypatch.setattr(ranking, "VALUES_PER_BUCKET", per_bucket)
+        got = {r.ticker: r.rank for r in ranking.rank_descending(df, "v").collect()}
+        assert got == expected

@@ -463,7 +463,7 @@ CSV_EXPORTS = (("quotes", "quotes", CSV.QUOTES_CSV_COLUMNS), ("esg_scores", "esg
 def partitioned_quotes_write(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store silver quotes with one folder per year; return the stored table."""
     path = st.table_path(run_dir(spark, "layout"), "silver", "stocks_clean_by_year")
-    st.partitioned_write(silver_quotes_frame(spark, source_dir), path, ["year"])
+    st.partitioned_write(silver_quotes_frame(spark, source_dir), path, ["year"], cluster_by=["date", "ticker"])
     return st.read_partitioned(spark, path, schemas.STOCKS_CLEAN)
 
 

@@ -116,14 +116,21 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return out
 
 
-def partitioned_write(df: DataFrame, path: str, by: Sequence[str], fmt: str = DEFAULT_FORMAT) -> Written:
+def partitioned_write(
+    df: DataFrame, path: str, by: Sequence[str], fmt: str = DEFAULT_FORMAT, cluster_by: Sequence[str] = ()
+) -> Written:
     """Write one folder per value of ``by`` so filters on it skip whole folders.
 
-    Rows are first hash-partitioned on ``by`` so each task writes few folders
-    and each folder gets few files, instead of every task writing a small file
-    into every folder. Null values land in Spark's default null partition.
+    Rows are range-partitioned on ``by`` and then ``cluster_by`` before the
+    write: each task holds a contiguous slice, so it writes into one or two
+    folders, a large folder value (a busy year) is split over several tasks,
+    and files come out sorted by ``cluster_by`` for min/max skipping inside a
+    folder. Null values land in Spark's default null partition.
     """
-    return write_table(df.repartition(*by), path, "overwrite", fmt, partition_by=by)
+    keys = [*by, *cluster_by]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    return write_table(laid_out, path, "overwrite", fmt, partition_by=by)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema, fmt: str = DEFAULT_FORMAT) -> DataFrame:

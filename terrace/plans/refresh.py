@@ -50,22 +50,27 @@ def full_refresh(
 
     Bronze lands the sources; silver reads the stored bronze tables and gold
     the stored silver tables, so each layer is rebuilt from what the layer
-    below actually holds. Each write reports its row count from the write
-    itself. Reruns replace every table and give the same rows apart from
-    timestamp columns.
+    below actually holds. Silver quotes are stored bucketed by ticker (for
+    Parquet), so the gold moving averages and risk profile read them without a
+    shuffle. Each write reports its row count from the write itself. Reruns
+    replace every table and give the same rows apart from timestamp columns.
     """
-    counts: dict[tuple[str, str], int] = {}
-
     def put(df: DataFrame, layer: str, name: str) -> DataFrame:
         w = st.table_overwrite(df, root, layer, name, fmt)
-        counts[(layer, name)] = w.row_count
         log.info("wrote %d rows to %s", w.row_count, w.path)
         return st.read_table(spark, w.path, fmt)
 
+    def put_by_ticker(df: DataFrame, layer: str, name: str) -> DataFrame:
+        if fmt != "parquet":
+            return put(df, layer, name)
+        w, table = st.bucketed_overwrite(df, root, layer, name, "ticker", ["ticker", "date"])
+        log.info("wrote %d rows to %s, bucketed by ticker", w.row_count, w.path)
+        return spark.table(table)
+
     bq = put(B.bronze_quotes(sources.quotes, as_of), "bronze", "stocks_raw")
     be = put(B.bronze_esg(sources.esg, as_of), "bronze", "esg_raw")
     bn = put(B.bronze_energy(sources.energy, as_of), "bronze", "energy_raw")
-    sq = put(S.silver_quotes(bq, as_of), "silver", "stocks_clean")
+    sq = put_by_ticker(S.silver_quotes(bq, as_of), "silver", "stocks_clean")
     se = put(S.silver_esg(be, as_of), "silver", "esg_clean")
     sn = put(S.silver_energy(bn, as_of), "silver", "energy_clean")
     put(G.quotes_moving_avg(sq), "gold", "stocks_moving_avg")

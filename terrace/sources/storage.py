@@ -228,6 +228,42 @@ def zorder_write(
     return write_table(clustered, path, "overwrite", fmt)
 
 
+def _create_layer_database(spark: SparkSession, root: str, layer: str) -> None:
+    db_location = f"{root.rstrip('/')}/_catalog/{layer}.db".replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{db_location}'")
+
+
+def bucketed_overwrite(
+    df: DataFrame,
+    root: str,
+    layer: str,
+    name: str,
+    by: str,
+    sort_by: Sequence[str] = (),
+    buckets: int | None = None,
+    fmt: str = DEFAULT_FORMAT,
+) -> tuple[Written, str]:
+    """Store ``df`` at its layer path as a catalog table bucketed (and sorted) on ``by``.
+
+    Jobs that read it through the catalog and group or window by ``by`` get
+    rows already clustered per bucket, so Spark plans no shuffle for them.
+    ``buckets`` defaults to the session's shuffle width, which matches the
+    hash partitioning a window on ``by`` leaves behind, so each writing task
+    produces one file per bucket it holds. Returns the write and the table name.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    _create_layer_database(spark, root, layer)
+    table = f"`{layer}`.`{name}`"
+    counted, obs = _counted(df, f"rows:{layer}.{name}")
+    writer = counted.write.format(fmt).mode("overwrite").bucketBy(n, by)
+    if sort_by:
+        writer = writer.sortBy(*sort_by)
+    path = table_path(root, layer, name)
+    writer.option("path", path).saveAsTable(table)
+    return Written(path, int(obs.get["rows"])), table
+
+
 def register_layers(
     spark: SparkSession, root: str, tables: Sequence[tuple[str, str]] = LAYER_TABLES, fmt: str = DEFAULT_FORMAT
 ) -> list[tuple[str, str]]:
@@ -238,8 +274,7 @@ def register_layers(
     """
     registered = []
     for layer, name in tables:
-        db_location = f"{root.rstrip('/')}/_catalog/{layer}.db".replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{db_location}'")
+        _create_layer_database(spark, root, layer)
         spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
         location = table_path(root, layer, name).replace("'", "\\'")
         spark.sql(f"CREATE TABLE `{layer}`.`{name}` USING {fmt} LOCATION '{location}'")

@@ -28,3 +28,14 @@ def test_moving_averages_over_stored_silver_shuffle_once(spark, sf_dir, tmp_path
 def test_risk_profile_aggregates_map_side(spark, sf_dir):
     plan = plan_text(G.portfolio_risk_profile(runs.silver_quotes_frame(spark, sf_dir)))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_full_refresh_gold_reads_bucketed_silver_without_shuffle(spark, sf_dir, tmp_path):
+    from terrace.plans import refresh
+
+    root = str(tmp_path / "wh")
+    inventory = {r.table_name: r.row_count for r in refresh.full_refresh(spark, refresh.Sources.read(spark, sf_dir), root).collect()}
+    assert inventory["stocks_clean"] == runs.silver_quotes_frame(spark, sf_dir).count()
+    silver = spark.table("silver.stocks_clean")
+    assert "Exchange" not in plan_text(G.quotes_moving_avg(silver))
+    assert "Exchange" not in plan_text(G.portfolio_risk_profile(silver))

@@ -15,6 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrace.plans import alerts as AL
 from terrace.plans import bronze as B
 from terrace.plans import dashboard as D
 from terrace.plans import gold as G
@@ -539,3 +540,8 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_dir(spark, "dashboard")
     RF.full_refresh(spark, RF.Sources.read(spark, source_dir), root).collect()
     return D.refresh_dashboards(spark, root)
+
+
+def price_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Threshold-crossing alerts per ticker and day over the cleaned quotes."""
+    return AL.price_alerts(_stocks(spark, source_dir))

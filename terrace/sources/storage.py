@@ -116,6 +116,16 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return out
 
 
+def data_files_local(path: str) -> list[str]:
+    """Data files under a local folder (hidden and marker files excluded)."""
+    import os
+
+    out = []
+    for base, _dirs, files in os.walk(path.removeprefix("file:")):
+        out += [os.path.join(base, f) for f in files if not f.startswith(("_", "."))]
+    return sorted(out)
+
+
 def partitioned_write(
     df: DataFrame, path: str, by: Sequence[str], fmt: str = DEFAULT_FORMAT, cluster_by: Sequence[str] = ()
 ) -> Written:
@@ -204,7 +214,10 @@ def zorder_key(
     for n, b in zip(names, bounds):
         splits = [float("-inf")] + sorted(set(b)) + [float("inf")]
         keyed = Bucketizer(splits=splits, inputCol=n, outputCol=f"{n}b", handleInvalid="keep").transform(keyed)
-        bucket_cols.append(F.col(f"{n}b").cast("int"))
+        # spread the buckets actually found (few for a column with few values) over all bits,
+        # so every column weighs the same in the interleaved key
+        found = len(splits) - 1
+        bucket_cols.append(F.floor(F.col(f"{n}b") * buckets / found).cast("int"))
     return keyed, _interleave_bits(bucket_cols, bits), names + [f"{n}b" for n in names]
 
 

@@ -275,3 +275,43 @@ def test_distributed_rank_matches_brute_force(spark, monkeypatch):
         monkeypatch.setattr(ranking, "VALUES_PER_BUCKET", per_bucket)
         got = {r.ticker: r.rank for r in ranking.rank_descending(df, "v").collect()}
         assert got == expected
+
+
+def test_csv_scan_tokens_and_kept_text(spark, tmp_path):
+    from terrace.sources import csv as CSV
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # made-up quote lines for the test, with the tokens vendors use for missing numbers
+    (folder / "part-0.csv").write_text(
+        "date,ticker,open,high,low,close,volume\n"
+        "2024-01-02,NA,1.5,2,1,1.75,100.0\n"
+        "junk,ABC ,NaN,N/A,NA,,7\n"
+        ",XYZ,1e3,1000,999,1000.5,\n"
+    )
+    got = CSV.csv_scan(spark, str(folder), schemas.QUOTES_CSV).orderBy("ticker").collect()
+    by = {r.ticker: r for r in got}
+    assert by["NA"].volume == 100 and by["NA"].close == 1.75 and by["NA"].date == "2024-01-02"
+    assert (by["ABC "].open, by["ABC "].high, by["ABC "].low, by["ABC "].close, by["ABC "].date) == (None, None, None, None, "junk")
+    assert by["XYZ"].date is None and by["XYZ"].volume is None and by["XYZ"].open == 1000.0
+
+
+def test_table_append_adds_rows(spark, tmp_path):
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    root = str(tmp_path / "wh")
+    assert st.table_append(df, root, "bronze", "t").row_count == 2
+    st.table_append(df, root, "bronze", "t")
+    assert st.table_scan(spark, root, "bronze", "t").count() == 4
+
+
+def test_elapsed_fraction_matches_brute_force(spark):
+    from terrace.operators.timeseries import elapsed_fraction
+
+    dates = {"A": [dt.date(2020, 3, 31), dt.date(2020, 6, 30), dt.date(2020, 9, 30)], "B": [dt.date(2021, 1, 1)]}
+    df = spark.createDataFrame([(k, d) for k, ds in dates.items() for d in ds], "e string, t date")
+    got = {(r.e, r.t): r.f for r in df.select("e", "t", elapsed_fraction("e", "t").alias("f")).collect()}
+    for k, ds in dates.items():
+        span = (max(ds) - min(ds)).days
+        for d in ds:
+            expected = 0.0 if span == 0 else (d - min(ds)).days / span
+            assert math.isclose(got[(k, d)], expected)

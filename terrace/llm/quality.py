@@ -113,4 +113,6 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang", references: l
 def kept_documents(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """The documents that pass, unchanged."""
     rows = docs.select(F.struct("*").alias("_document"), F.col(text).alias("_text"), F.col(lang).alias("_language"))
-    return judge(rows, "_text", "_language").filter("kept").select("_document.*")
+    judged = judge(rows, "_text", "_language").withColumn("_row", F.monotonically_increasing_id())
+    # with the row number in it, the filter stays above the measures; pushed down, it would repeat them many times over
+    return judged.filter(F.col("kept") & (F.col("_row") >= 0)).select("_document.*")

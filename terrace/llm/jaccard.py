@@ -30,6 +30,8 @@ BATCH_COPIES = 4
 SKETCH_WORDS = 16
 #: Most document ids to broadcast when texts are read again; beyond it Spark joins as it sees fit.
 BROADCAST_IDS = 1_000_000
+#: Texts whose words one worker holds at a time.
+TEXTS_AT_ONCE = 500
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,8 +42,13 @@ def _scatter(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def shingle_sets(texts: list[bytes | None], n: int) -> list[np.ndarray]:
+def shingle_sets(texts: list[bytes | None], n: int) -> Iterator[np.ndarray]:
     """Sorted distinct 64-bit hashes of each text's n-word shingles; shorter texts are one shingle, empty ones have none."""
+    for a in range(0, len(texts), TEXTS_AT_ONCE):
+        yield from _shingle_sets(texts[a : a + TEXTS_AT_ONCE], n)
+
+
+def _shingle_sets(texts: list[bytes | None], n: int) -> list[np.ndarray]:
     words = [words_of(t) for t in texts]
     flat = [w for ws in words for w in ws]
     if not flat:
@@ -104,17 +111,23 @@ def leading_shingles(rows: DataFrame, n: int, percent: int) -> DataFrame:
     return rows.mapInPandas(lead, "id long, size long, digest binary, lead array<long>, sketch array<long>")
 
 
-def _similar_enough(percent: int) -> Column:
-    """Whether two sets may be similar, by sizes, positions and sketches; never false for a pair that is.
+def _room(percent: int) -> Column:
+    """Most elements in which two sets may differ that are similar enough."""
+    return F.floor((100 - percent) * (F.col("size") + F.col("size2")) / (100 + percent))
+
 
-    Rows have ``size`` and ``sketch`` of one set, ``size2`` and ``sketch2`` of the other, and ``before``: how many shingles
-    precede a common one in both. The difference of two similar sets has at most ``room`` elements. What
-    precedes their first common shingle lies in it, and so does at least one element for each bit in which the sketches differ.
+def _within_reach(percent: int) -> Column:
+    """Whether sizes and positions let two sets be similar; never false for a pair that is.
+
+    ``before`` counts the shingles that precede a common one in both sets. Those before the first common one are in the difference.
     """
-    room = F.floor((100 - percent) * (F.col("size") + F.col("size2")) / (100 + percent))
+    return (100 * F.least("size", "size2") >= percent * F.greatest("size", "size2")) & (F.col("before") <= _room(percent))
+
+
+def _sketches_agree(percent: int) -> Column:
+    """Whether sketches let two sets be similar: each bit in which they differ stands for an element in the difference."""
     bits = [F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("sketch2", F.lit(i)))) for i in range(SKETCH_WORDS)]
-    sizes = 100 * F.least("size", "size2") >= percent * F.greatest("size", "size2")
-    return sizes & (F.col("before") <= room) & (reduce(add, bits) <= room)
+    return reduce(add, bits) <= _room(percent)
 
 
 def verified(pairs: DataFrame, rows: DataFrame, n: int, percent: int, folder: str) -> DataFrame:
@@ -160,11 +173,12 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     other = about.select(F.col("id").alias("id2"), F.col("size").alias("size2"), F.col("sketch").alias("sketch2"))
 
     # lists of two or more sets by leading shingle; each set is held against its lists' leaders
-    listed = one.select("id", F.posexplode("lead").alias("at", "shingle"))
-    lists = listed.groupBy("shingle").agg(F.min(F.struct("id", "at")).alias("leader"), F.count(F.lit(1)).alias("members"))
+    listed = one.select("id", "size", F.posexplode("lead").alias("at", "shingle"))
+    lists = listed.groupBy("shingle").agg(F.min(F.struct("id", "at", "size")).alias("leader"), F.count(F.lit(1)).alias("members"))
     listed = stored(listed.join(lists.filter("members > 1"), "shingle").filter("id <> leader.id"), f"{folder}/lists")
-    led = listed.groupBy("id", F.col("leader.id").alias("id2")).agg(F.min(F.col("at") + F.col("leader.at")).alias("before"))
-    led = led.join(about, "id").join(other, "id2").filter(_similar_enough(percent)).select(F.col("id").alias("a"), F.col("id2").alias("b"))
+    led = listed.select("id", "size", F.col("leader.id").alias("id2"), F.col("leader.size").alias("size2"), (F.col("at") + F.col("leader.at")).alias("before"))
+    led = led.filter(_within_reach(percent)).select("id", "id2").distinct()
+    led = led.join(about, "id").join(other, "id2").filter(_sketches_agree(percent)).select(F.col("id").alias("a"), F.col("id2").alias("b"))
     led = verified(led, rows, n, percent, f"{folder}/led")
 
     # what is in different components by now is compared within the lists that hold both
@@ -174,7 +188,7 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rest = stored(rest.join(split.select("shingle"), "shingle", "left_semi").join(about, "id"), f"{folder}/rest")
     again = rest.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("id", "at", "component", "size", "sketch")])
     pairs = rest.join(again, "shingle").withColumn("before", F.col("at") + F.col("at2"))
-    pairs = pairs.filter((F.col("id") < F.col("id2")) & (F.col("component") != F.col("component2")) & _similar_enough(percent))
+    pairs = pairs.filter((F.col("id") < F.col("id2")) & (F.col("component") != F.col("component2")) & _within_reach(percent) & _sketches_agree(percent))
     more = verified(pairs.select(F.col("id").alias("a"), F.col("id2").alias("b")), rows, n, percent, f"{folder}/more")
 
     final = connected_components(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more), f"{folder}/components")

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from terrace.llm.tokens import CachedEncoder, ids_crc32
+from terrace.llm.tokens import ids_crc32, worker_encoder
 from terrace.session import run_dir
 
 WINDOW = 2048
@@ -23,7 +23,7 @@ UNIT = 16
 #: Most pieces in a planned combination.
 DEPTH = 4
 #: Rows per group within which pieces are ranked.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 20_000
 
 
 def combinations(total: int, depth: int = DEPTH) -> list[tuple[int, ...]]:
@@ -95,7 +95,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, folder: str, key: str
     """Encode whole texts once and store them: row (unique), the key, n_tokens and ids as bytes. Null counts as empty."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = CachedEncoder(tokenizer_file)
+        encoder = worker_encoder(tokenizer_file)
         end = np.asarray([end_id], encoder.dtype).tobytes()
         for batch in batches:
             ids = [encoder.encode(t) + end for t in batch["text"]]

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from terrace.llm.tokens import CachedEncoder, ids_crc32
+from terrace.llm.tokens import ids_crc32, worker_encoder
 from terrace.session import run_dir
 
 SEQUENCE_TOKENS = 2048
@@ -88,7 +88,7 @@ def write_sequences(docs: DataFrame, tokenizer_file: str, folder: str, key: str
         keys, lengths = [], []
         for batch in batches:
             if writer is None and len(batch):
-                encoder = CachedEncoder(tokenizer_file)
+                encoder = worker_encoder(tokenizer_file)
                 end = np.asarray([end_id], encoder.dtype).tobytes()
                 path = f"{folder}/sequences-{part:06d}-{uuid.uuid4().hex[:8]}"
                 writer = SequenceWriter(f"{path}.arrow", encoder.dtype, sequence_tokens)

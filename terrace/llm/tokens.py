@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import cache
 
 import numpy as np
 
@@ -14,60 +15,62 @@ BYTE_BPE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_
 #: Pre-tokens of BPE over lower-cased words and single digits, without white space.
 WORD_BPE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
 #: Pre-tokens in one worker's cache. When full it becomes the older cache, from which a new one takes what recurs.
-CACHE_ENTRIES = 250_000
+CACHE_ENTRIES = 300_000
 
 
 class CachedEncoder:
     """Encodes texts with a tokenizer file; each distinct pre-token is encoded once and then looked up.
 
-    ``known`` may hold values of frequent pre-tokens. ``value`` turns a pre-token's ids into what the cache keeps:
-    little-endian bytes by default, or ``len`` to count tokens.
+    The cache keeps a pre-token's ids as little-endian bytes or, with ``counting``, only their number. ``known`` may hold values
+    of frequent pre-tokens to begin with.
     """
 
-    def __init__(self, path: str, known: dict | None = None, value=None, cache_entries: int = CACHE_ENTRIES):
+    def __init__(self, path: str, counting: bool = False, known: dict | None = None, cache_entries: int = CACHE_ENTRIES):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.value = value or (lambda ids: np.asarray(ids, self.dtype).tobytes())
+        self.counting, self.cache_entries = counting, cache_entries
         self.known = known or {}
         self.cache, self.older = dict(self.known), {}
-        self.cache_entries = cache_entries
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.lower = self.tokenizer.normalizer is not None
         self.split = (WORD_BPE if self.lower else BYTE_BPE).findall
 
-    def whole(self, text: str):
+    def whole(self, text: str) -> bytes | int:
         """The library's own encoding of one text."""
-        return self.value(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return len(ids) if self.counting else np.asarray(ids, self.dtype).tobytes()
 
     def parts(self, text: str) -> list | None:
         """Values of a text's pre-tokens in order; None if the text must be encoded whole."""
         if not PLAIN_TEXT.fullmatch(text) or any(s in text for s in self.specials):
             return None
         pieces = self.split(text.lower() if self.lower else text)
-        try:
-            return [self.cache[p] for p in pieces]
-        except KeyError:
-            self._learn(set(pieces))
-        return [self.cache[p] for p in pieces]
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Make the cache hold all these pre-tokens, taking over what the older cache has of them."""
-        missing = [p for p in pieces if p not in self.cache]
-        if len(self.cache) + len(missing) > self.cache_entries:
-            self.older, self.cache = self.cache, dict(self.known)
-            missing = [p for p in pieces if p not in self.cache]
+        values = list(map(self.cache.get, pieces))
+        if None in values:
+            new = self._learn({p for p, v in zip(pieces, values) if v is None})
+            values = [new[p] if v is None else v for p, v in zip(pieces, values)]
+        return values
+
+    def _learn(self, missing: set[str]) -> dict:
+        """Values of pre-tokens that the cache lacks, from the older cache or the library; the cache takes them over."""
         found = {p: self.older[p] for p in missing if p in self.older}
-        self.cache.update(found)
         new = [p for p in missing if p not in found]
         if new:
             coded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids, word = coded.ids, np.asarray(coded.word_ids)
-            cuts = [0, *(np.flatnonzero(np.diff(word)) + 1).tolist(), len(ids)]
-            self.cache.update({p: self.value(ids[a:b]) for p, a, b in zip(new, cuts, cuts[1:])})
+            cuts = np.flatnonzero(np.diff(np.asarray(coded.word_ids), prepend=-1, append=-1))
+            if self.counting:
+                found.update(zip(new, np.diff(cuts).tolist()))
+            else:
+                ids, cuts = np.asarray(coded.ids, self.dtype).tobytes(), (cuts * self.dtype.itemsize).tolist()
+                found.update({p: ids[a:b] for p, a, b in zip(new, cuts, cuts[1:])})
+        if len(self.cache) + len(found) > self.cache_entries:
+            self.older, self.cache = self.cache, dict(self.known)
+        self.cache.update(found)
+        return found
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian bytes of ``dtype``; null counts as empty."""
@@ -77,6 +80,12 @@ class CachedEncoder:
         return self.whole(text) if parts is None else b"".join(parts)
 
 
+@cache
+def worker_encoder(path: str) -> CachedEncoder:
+    """This process's encoder for a tokenizer file; a worker that is reused for further tasks keeps what it has learnt."""
+    return CachedEncoder(path)
+
+
 def ids_crc32(ids: np.ndarray, crc: int = 0) -> int:
     """Unsigned crc32 of ids as little-endian unsigned 32-bit integers, going on from ``crc``."""
     import zlib

@@ -11,17 +11,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from terrace.llm.text import COMMON_WORDS, words
 
-SYMBOLS = "#*$%&|<>"
-#: Characters of each class; what is left over are small letters and all others.
-CLASSES = {
-    "symbols": SYMBOLS,
-    "capitals": "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÄÈÉÊËÍÎÏÑÓÔÖÙÚÛÜÇ",
-    "digits": "0123456789",
-    "marks": ".,;:!?'\"()-_/=@",
-    "spaces": " \t\n\x0b\x0c\r",
-}
+#: Characters of each class as a regular expression; what is left over are white space, small letters and all others.
+CLASSES = {"symbols": r"[#*$%&|<>]+", "capitals": r"[A-ZÀ-ÖØ-Þ]+", "digits": r"[0-9]+", "marks": r"[.,;:!?'\"()\-_/=@]+"}
+#: Common words of each language that are counted.
+PROFILE_WORDS = sorted({w for ws in COMMON_WORDS.values() for w in ws[:10]})
 #: Greatest sum of both distances (each 0 to 1) from the nearest language at which a text is kept.
-MAX_DISTANCE = 0.44
+MAX_DISTANCE = 0.38
 #: Fewest words for which the distances count.
 MIN_JUDGED_WORDS = 40
 #: Base rules: fewest words, and most words in repeated three-word windows, in percent.
@@ -51,22 +46,21 @@ def with_repeated_words(docs: DataFrame, name: str) -> DataFrame:
 def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and the count arrays _characters and _common."""
     t = F.coalesce(F.col(text), F.lit(""))
-    common = sorted({w for ws in COMMON_WORDS.values() for w in ws})
     out = docs.withColumn("_words", words(F.col(text)))
     out = out.withColumn("_lines", F.filter(F.split(t, "\n"), lambda s: s.rlike(r"[^\x20\x09-\x0D]")))
-    out = out.withColumn("_found", F.filter(F.transform("_words", F.lower), lambda w: w.isin(common)))
-    counts = [F.char_length(t) - F.char_length(F.translate(t, chars, "")) for chars in CLASSES.values()]
-    out = out.withColumn("_classes", F.array(*counts)).withColumn("_length", F.char_length(t))
-    at = {name: F.get("_classes", F.lit(i)) for i, name in enumerate(CLASSES)}
+    out = out.withColumn("_found", F.filter(F.transform("_words", F.lower), lambda w: w.isin(PROFILE_WORDS)))
+    out = out.withColumn("_length", F.char_length(t)).withColumn("_solid", F.char_length(F.array_join("_words", "")))
+    counts = [F.col("_length") - F.char_length(F.regexp_replace(t, characters, "")) for characters in CLASSES.values()]
+    out = out.withColumn("_classes", F.array(*counts, F.col("_length") - F.col("_solid")))
     out = out.withColumns({
         "n_words": F.size("_words").cast("long"),
-        "word_chars": (F.col("_length") - at["spaces"]).cast("long"),
-        "n_symbols": at["symbols"].cast("long"),
+        "word_chars": F.col("_solid").cast("long"),
+        "n_symbols": F.get("_classes", F.lit(0)).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "_characters": F.concat("_classes", F.array(F.col("_length") - F.aggregate("_classes", F.lit(0), lambda a, c: a + c))),
-        "_common": F.concat(F.array(*[F.size("_found") - F.size(F.array_remove("_found", w)) for w in common]), F.array(F.size("_words") - F.size("_found"))),
+        "_common": F.concat(F.array(*[F.size("_found") - F.size(F.array_remove("_found", w)) for w in PROFILE_WORDS]), F.array(F.size("_words") - F.size("_found"))),
     })
-    return with_repeated_words(out, "n_repeat_words").drop("_words", "_lines", "_found", "_classes", "_length")
+    return with_repeated_words(out, "n_repeat_words").drop("_words", "_lines", "_found", "_classes", "_length", "_solid")
 
 
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> list[tuple[list[float], list[float]]]:
@@ -75,9 +69,8 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     Characters go by the median document, which junk cannot shift; common words by all words of the language.
     """
     m = measures(docs.select(F.col(lang).alias("_lang"), F.col(text).alias("_text")), "_text").filter(F.col("_lang").isin(*COMMON_WORDS))
-    n_common = len({w for ws in COMMON_WORDS.values() for w in ws}) + 1
-    usual = [F.percentile_approx(F.get("_characters", F.lit(i)) / (F.col("n_chars") + 1), 0.5, 1000).alias(f"c{i}") for i in range(len(CLASSES) + 1)]
-    sums = [F.sum(F.get("_common", F.lit(i))).alias(f"w{i}") for i in range(n_common)]
+    usual = [F.percentile_approx(F.get("_characters", F.lit(i)) / (F.col("n_chars") + 1), 0.5, 1000).alias(f"c{i}") for i in range(len(CLASSES) + 2)]
+    sums = [F.sum(F.get("_common", F.lit(i))).alias(f"w{i}") for i in range(len(PROFILE_WORDS) + 1)]
     m = m.withColumn("n_chars", F.char_length("_text"))
     rows = m.groupBy("_lang").agg(*usual, *sums).orderBy("_lang").collect()
     shares = lambda v: [x / (sum(v) or 1) for x in v]

@@ -156,12 +156,13 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source"
             F.struct(F.lit(0).cast("long").alias("a"), F.col("run_wraps").cast("long").alias("n")),
         ),
     )
-    pieces = taken.select("_taken_key", "size", F.explode(F.filter(pieces, lambda p: p["n"] > 0)).alias("_p"))
-    spaced = F.regexp_extract_all(F.col(text), F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+    pieces = taken.select("_taken_key", F.col("size").alias("_size"), F.explode(F.filter(pieces, lambda p: p["n"] > 0)).alias("_p"))
+    joined = docs.select(F.struct("*").alias("_document")).join(pieces, F.col(f"_document.{key}") == F.col("_taken_key"))
+    whole = F.col(f"_document.{text}")
+    spaced = F.regexp_extract_all(whole, F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
     cut = F.rtrim(F.array_join(F.slice(spaced, (F.col("_p.a") + 1).cast("int"), F.col("_p.n").cast("int")), ""))
-    new_text = F.when(F.col("_p.n") == F.col("size"), F.col(text)).otherwise(cut)
-    columns = {text: new_text}
-    if "n_chars" in docs.columns:
-        columns["n_chars"] = F.char_length(new_text).cast(docs.schema["n_chars"].dataType)
-    joined = docs.join(pieces, F.col(key) == F.col("_taken_key"))
-    return joined.select(*[columns[c].alias(c) if c in columns else F.col(c) for c in docs.columns])
+    columns = {c: F.col(f"_document.{c}") for c in docs.columns}
+    columns[text] = F.when(F.col("_p.n") == F.col("_size"), whole).otherwise(cut)
+    if "n_chars" in columns:
+        columns["n_chars"] = F.char_length(columns[text]).cast(docs.schema["n_chars"].dataType)
+    return joined.select(*[column.alias(c) for c, column in columns.items()])

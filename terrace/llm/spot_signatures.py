@@ -70,7 +70,7 @@ def in_order(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
     runs = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(*columns).withColumn("_at", F.coalesce(F.col(key).cast("double"), F.lit(float("-inf"))))
     cuts = rows.agg(F.percentile_approx("_at", [i / runs for i in range(1, runs)] or [0.5], 10 * runs)).head()[0] or []
-    splits = [float("-inf"), *sorted({c for c in cuts if c > float("-inf")}), float("inf")]
+    splits = [float("-inf"), *sorted({c for c in cuts if c > float("-inf")} or {0.0}), float("inf")]
     rows = Bucketizer(splits=splits, inputCol="_at", outputCol="run").transform(rows)
     heads = {int(r["run"]): r["first"] for r in rows.groupBy("run").agg(F.min("_at").alias("first")).collect()}
     order = sorted(heads)

@@ -89,6 +89,13 @@ def exact_ratio_pct(num: str | Column, den: str | Column, places: int) -> Column
     return F.round(F.try_divide(n * 100, d), places).cast("double")
 
 
+def count_ratio_pct(num: str | Column, den: str | Column, places: int) -> Column:
+    """``exact_ratio_pct`` for whole numbers of rows, however many."""
+    n = col_(num).cast("decimal(20,0)")
+    d = col_(den).cast("decimal(20,0)")
+    return F.round(F.try_divide(n * 100, d), places).cast("double")
+
+
 def change_pct(new: str | Column, old: str | Column, places: int | None = 2) -> Column:
     """Percent change from ``old`` to ``new``; null when ``old`` is 0 or null.
 

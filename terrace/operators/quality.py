@@ -131,7 +131,7 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
         F.col("c.column_name").alias("column_name"),
         F.col("__rows").alias("row_count"),
         F.col("c.null_count").alias("null_count"),
-        C.exact_ratio_pct(F.col("c.null_count"), F.col("__rows"), 2).alias("null_pct"),
+        C.count_ratio_pct(F.col("c.null_count"), F.col("__rows"), 2).alias("null_pct"),
     )
 
 
@@ -225,7 +225,7 @@ def rule_violations(df: DataFrame, table_name: str, rules: Sequence[Rule]) -> Da
         F.lit(table_name).alias("table_name"),
         F.col("r.checked").alias("checked"),
         F.col("r.violations").alias("violations"),
-        C.exact_ratio_pct(F.col("r.violations"), F.col("r.checked"), 2).alias("violation_pct"),
+        C.count_ratio_pct(F.col("r.violations"), F.col("r.checked"), 2).alias("violation_pct"),
     )
 
 
@@ -394,6 +394,6 @@ def reconcile_counts(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFr
         "rows_in",
         "rows_out",
         (F.col("rows_in") - F.col("rows_out")).alias("rows_lost"),
-        C.exact_ratio_pct(F.col("rows_in") - F.col("rows_out"), F.col("rows_in"), 2).alias("lost_pct"),
+        C.count_ratio_pct(F.col("rows_in") - F.col("rows_out"), F.col("rows_in"), 2).alias("lost_pct"),
         F.when(ok, "PASS").otherwise("FAIL").alias("status"),
     )

@@ -48,6 +48,11 @@ def silver_quotes_frame(spark: SparkSession, source_dir: str, as_of: _dt.datetim
     return S.silver_quotes(raw.quotes(spark, source_dir), as_of)
 
 
+def _quote_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid quote lines, repeats included: enough for distinct values and first or last dates, without a shuffle."""
+    return S.valid_quotes(raw.quotes(spark, source_dir))
+
+
 def silver_esg_frame(spark: SparkSession, source_dir: str, as_of: _dt.datetime | None = None) -> DataFrame:
     return S.silver_esg(raw.esg_scores(spark, source_dir), as_of)
 
@@ -184,7 +189,7 @@ def intraday_returns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def freshness(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.freshness(_stocks(spark, source_dir), FRESHNESS_AS_OF)
+    return R.freshness(_quote_lines(spark, source_dir), FRESHNESS_AS_OF)
 
 
 # ---------------------------------------------------------------- ESG page
@@ -276,13 +281,13 @@ def implied_capacity_factor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def headline_counters(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.headline_counters(
-        _stocks(spark, source_dir), silver_esg_frame(spark, source_dir), silver_energy_frame(spark, source_dir)
+        _quote_lines(spark, source_dir), silver_esg_frame(spark, source_dir), silver_energy_frame(spark, source_dir)
     )
 
 
 def approx_headline_counters(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.headline_counters(
-        _stocks(spark, source_dir),
+        _quote_lines(spark, source_dir),
         silver_esg_frame(spark, source_dir),
         silver_energy_frame(spark, source_dir),
         approximate=True,
@@ -336,13 +341,7 @@ def orphan_tickers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def null_percentages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.null_percentages(
-        {
-            "quotes": raw.quotes(spark, source_dir),
-            "esg_scores": raw.esg_scores(spark, source_dir),
-            "energy_capacity": raw.energy_capacity(spark, source_dir),
-        }
-    )
+    return Q.null_percentages({name: raw.as_delivered(spark, source_dir, name) for name in ("quotes", "esg_scores", "energy_capacity")})
 
 
 def range_checks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -350,7 +349,7 @@ def range_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.schema_check(raw.quotes(spark, source_dir), Q.QUOTES_EXPECTED)
+    return Q.schema_check(raw.as_delivered(spark, source_dir, "quotes"), Q.QUOTES_EXPECTED)
 
 
 def quotes_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -365,7 +364,7 @@ def quotes_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def date_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.date_coverage(
-        _stocks(spark, source_dir), silver_esg_frame(spark, source_dir), silver_energy_frame(spark, source_dir), EXPECTED_COVERAGE
+        _quote_lines(spark, source_dir), silver_esg_frame(spark, source_dir), silver_energy_frame(spark, source_dir), EXPECTED_COVERAGE
     )
 
 
@@ -374,7 +373,7 @@ def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     q, e, n = raw.quotes(spark, source_dir), raw.esg_scores(spark, source_dir), raw.energy_capacity(spark, source_dir)
     return Q.reconcile_counts(
         {
-            "stocks": (B.bronze_quotes(q), S.silver_quotes(q)),
+            "stocks": (B.bronze_quotes(q), S.valid_quotes(q).select("date", "ticker").distinct()),
             "esg": (B.bronze_esg(e), S.silver_esg(e)),
             "energy": (B.bronze_energy(n), S.silver_energy(n)),
         }

@@ -42,8 +42,8 @@ def quote_winner_order() -> list[Column]:
     ]
 
 
-def dedup_quotes(quotes: DataFrame, strict: bool = False) -> DataFrame:
-    """Filtered, dated quotes with one row per (date, ticker); keeps ``received_at``."""
+def valid_quotes(quotes: DataFrame, strict: bool = False) -> DataFrame:
+    """Filtered, dated quote lines with their repeats and corrections; keeps ``received_at``."""
     typed = quotes.select(
         "date",
         "ticker",
@@ -51,8 +51,12 @@ def dedup_quotes(quotes: DataFrame, strict: bool = False) -> DataFrame:
         "volume",
         "received_at",
     )
-    kept = typed.where(quote_filter(strict)).withColumn("date", C.parse_date("date"))
-    return dedup_by_key(kept, ["date", "ticker"], quote_winner_order())
+    return typed.where(quote_filter(strict)).withColumn("date", C.parse_date("date"))
+
+
+def dedup_quotes(quotes: DataFrame, strict: bool = False) -> DataFrame:
+    """Filtered, dated quotes with one row per (date, ticker); keeps ``received_at``."""
+    return dedup_by_key(valid_quotes(quotes, strict), ["date", "ticker"], quote_winner_order())
 
 
 def silver_quotes(quotes: DataFrame, as_of: _dt.datetime | None = None, strict: bool = False) -> DataFrame:

@@ -26,6 +26,11 @@ def read_raw(spark: SparkSession, source_dir: str, name: str, schema: StructType
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def as_delivered(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One raw table with the columns and types its file has, for checks of the delivery itself."""
+    return spark.read.parquet(source_path(source_dir, name))
+
+
 def nan_as_null(df: DataFrame) -> DataFrame:
     """Every floating-point NaN becomes null; other values are unchanged."""
     return df.select(

@@ -190,14 +190,14 @@ def order_preserving_ordinal(df: DataFrame, c: str) -> Column:
 
 
 def zorder_key(
-    df: DataFrame, cols: Sequence[str], bits: int = 8, sample_fraction: float = 0.05
+    df: DataFrame, cols: Sequence[str], bits: int = 8
 ) -> tuple[DataFrame, Column, list[str]]:
     """``df`` with helper columns, its Z-order key over ``cols``, and the helper names.
 
     Each column is cut into ``2**bits`` equal-count buckets and the bucket bits
     are interleaved.
 
-    Bucket bounds are approximate quantiles of a sample: at most ``2**bits - 1``
+    Bucket bounds are approximate quantiles of the whole column: at most ``2**bits - 1``
     numbers per column reach the driver whatever the table size. Buckets are
     assigned by binary search over those bounds inside the JVM.
     """
@@ -207,12 +207,11 @@ def zorder_key(
     probs = [i / buckets for i in range(1, buckets)]
     names = [f"__z{i}" for i in range(len(cols))]
     ordinals = df.select([F.coalesce(order_preserving_ordinal(df, c), F.lit(-1e300)).alias(n) for c, n in zip(cols, names)])
-    sample = ordinals.sample(fraction=sample_fraction, seed=7)
-    bounds = sample.approxQuantile(names, probs, 0.001)
+    bounds = ordinals.approxQuantile(names, probs, 0.001)
     keyed = df.select("*", *[F.coalesce(order_preserving_ordinal(df, c), F.lit(-1e300)).alias(n) for c, n in zip(cols, names)])
     bucket_cols = []
     for n, b in zip(names, bounds):
-        splits = [float("-inf")] + sorted(set(b)) + [float("inf")]
+        splits = [float("-inf")] + sorted(set(b) or {0.0}) + [float("inf")]
         keyed = Bucketizer(splits=splits, inputCol=n, outputCol=f"{n}b", handleInvalid="keep").transform(keyed)
         # spread the buckets actually found (few for a column with few values) over all bits,
         # so every column weighs the same in the interleaved key

@@ -48,7 +48,7 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
     t = F.coalesce(F.col(text), F.lit(""))
     out = docs.withColumn("_words", words(F.col(text)))
     out = out.withColumn("_lines", F.filter(F.split(t, "\n"), lambda s: s.rlike(r"[^\x20\x09-\x0D]")))
-    out = out.withColumn("_found", F.filter(F.transform("_words", F.lower), lambda w: w.isin(PROFILE_WORDS)))
+    out = out.withColumn("_found", F.transform(F.filter("_words", lambda w: F.lower(w).isin(PROFILE_WORDS)), F.lower))
     out = out.withColumn("_length", F.char_length(t)).withColumn("_solid", F.char_length(F.array_join("_words", "")))
     counts = [F.col("_length") - F.char_length(F.regexp_replace(t, characters, "")) for characters in CLASSES.values()]
     out = out.withColumn("_classes", F.array(*counts, F.col("_length") - F.col("_solid")))

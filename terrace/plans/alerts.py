@@ -37,7 +37,8 @@ def price_alerts(
       daily returns rises to ``high_volatility`` or above (the High risk band).
 
     ``value`` is the measure that crossed and ``threshold`` the level it crossed.
-    Means compare unrounded values.
+    Means compare unrounded values. Only full frames count: a mean of 30 rows exists from a ticker's
+    30th row on, and the deviation leaves out the first row, which has no return of its own.
     """
     dated = stocks.where(F.col("date").isNotNull()).select("date", "ticker", "close", "daily_return")
     w = series_window("ticker", "date")
@@ -45,15 +46,18 @@ def price_alerts(
     def frame(n: int):
         return w.rowsBetween(1 - n, Window.currentRow)
 
+    def mean(n: int) -> Column:
+        return F.when(F.row_number().over(w) >= n, F.avg("close").over(frame(n)))
+
     with_measures = dated.select(
         "date",
         "ticker",
         "close",
         "daily_return",
-        F.avg("close").over(frame(7)).alias("ma_7"),
-        F.avg("close").over(frame(30)).alias("ma_30"),
-        F.avg("close").over(frame(90)).alias("ma_90"),
-        F.stddev_samp("daily_return").over(frame(volatility_rows)).alias("vol"),
+        mean(7).alias("ma_7"),
+        mean(30).alias("ma_30"),
+        mean(90).alias("ma_90"),
+        F.when(F.row_number().over(w) > volatility_rows, F.stddev_samp("daily_return").over(frame(volatility_rows))).alias("vol"),
     )
     measures = ("close", "ma_7", "ma_30", "ma_90", "vol")
     with_prev = with_measures.select("*", *[F.lag(m).over(w).alias(f"prev_{m}") for m in measures])

@@ -160,8 +160,8 @@ def _trends(spark, source_dir):
 
 
 def price_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Close by date for every ticker over the documented coverage."""
-    return R.price_history(_stocks(spark, source_dir), None, COVERAGE_START, COVERAGE_END)
+    """Close by date for every ticker and day."""
+    return R.price_history(_stocks(spark, source_dir))
 
 
 def moving_average_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -456,7 +456,8 @@ def capacity_projection(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- storage layouts and CSV
 
-COMPACT_FILES = 2
+# Size of a compacted data file.
+COMPACT_FILE_BYTES = 256 << 20
 CSV_EXPORTS = (("quotes", "quotes", CSV.QUOTES_CSV_COLUMNS), ("esg_scores", "esg_scores", None), ("energy_capacity", "energy_capacity", None))
 
 
@@ -468,11 +469,12 @@ def partitioned_quotes_write(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def compact_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store bronze quotes, rewrite them into at most two files elsewhere, return the rewrite."""
+    """Store bronze quotes, rewrite them elsewhere into files of about 256 MB, return the rewrite."""
     root = run_dir(spark, "compact")
     src = st.table_path(root, "bronze", "stocks_raw")
-    st.write_table(B.bronze_quotes(raw.quotes(spark, source_dir)).repartition(8), src)
-    written = st.compact_table(spark, src, st.table_path(root, "bronze_compacted", "stocks_raw"), COMPACT_FILES)
+    st.write_table(B.bronze_quotes(raw.quotes(spark, source_dir)), src)
+    n_files = -(-st.stored_bytes(spark, src) // COMPACT_FILE_BYTES)
+    written = st.compact_table(spark, src, st.table_path(root, "bronze_compacted", "stocks_raw"), max(1, n_files))
     return st.read_table(spark, written.path)
 
 
@@ -507,19 +509,17 @@ def csv_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental loads
 
-APPEND_BATCHES_PER_RUN = 200
 # Share of landing batches treated as already processed before an incremental refresh.
 PROCESSED_SHARE = 0.8
 
 
 def quotes_append_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append-only bronze load in bounded runs until every landing batch is in, plus one idle rerun."""
+    """Append-only bronze load of every landing batch in one pass, then a rerun that finds none left."""
     root = run_dir(spark, "append")
     table, ledger = st.table_path(root, "bronze", "stocks_raw_batches"), f"{root}/_ledger/quotes_batches"
     quotes = raw.quotes(spark, source_dir)
-    while INC.append_load(spark, quotes, table, ledger, APPEND_BATCHES_PER_RUN):
-        pass
-    INC.append_load(spark, quotes, table, ledger, APPEND_BATCHES_PER_RUN)
+    INC.append_load(spark, quotes, table, ledger)
+    INC.append_load(spark, quotes, table, ledger)
     return INC.read_bronze_batches(spark, table)
 
 

@@ -2,10 +2,10 @@ WITH s AS (
     SELECT date, ticker, close, daily_return FROM @silver_quotes@ AS q WHERE date IS NOT NULL
 ), m AS (
     SELECT *,
-           avg(close) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS ma_7,
-           avg(close) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS ma_30,
-           avg(close) OVER (w ROWS BETWEEN 89 PRECEDING AND CURRENT ROW) AS ma_90,
-           stddev_samp(daily_return) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS vol
+           CASE WHEN row_number() OVER w >= 7 THEN avg(close) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS ma_7,
+           CASE WHEN row_number() OVER w >= 30 THEN avg(close) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) END AS ma_30,
+           CASE WHEN row_number() OVER w >= 90 THEN avg(close) OVER (w ROWS BETWEEN 89 PRECEDING AND CURRENT ROW) END AS ma_90,
+           CASE WHEN row_number() OVER w > 30 THEN stddev_samp(daily_return) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) END AS vol
     FROM s WINDOW w AS (PARTITION BY ticker ORDER BY date)
 ), p AS (
     SELECT *, lag(close) OVER w AS p_close, lag(ma_7) OVER w AS p_ma_7, lag(ma_30) OVER w AS p_ma_30,

@@ -19,6 +19,9 @@ from terrace.sources.storage import Written, write_table
 # Tokens that mean "no value" in numeric CSV columns.
 MISSING_NUMBER_TOKENS = ("NaN", "NA", "N/A")
 
+# Quotes inside a quoted field are doubled, as most CSV readers expect.
+QUOTING = {"quote": '"', "escape": '"'}
+
 QUOTES_CSV_COLUMNS = ("date", "ticker", "open", "high", "low", "close", "volume")
 
 
@@ -30,7 +33,7 @@ def csv_export(df: DataFrame, path: str, columns: Sequence[str] | None = None) -
     the values.
     """
     out = nan_as_null(df.select(*(columns or df.columns)))
-    options = {
+    options = QUOTING | {
         "header": "true",
         "nullValue": "",
         "emptyValue": "",
@@ -44,8 +47,9 @@ def _number(c: str, target) -> Column:
     text = F.col(c)
     missing = text.isNull() | F.trim(text).isin("", *MISSING_NUMBER_TOKENS)
     if isinstance(target, LongType):
-        # through decimal so that "100.0" reads as 100 rather than failing
-        value = text.try_cast("decimal(38,10)").cast("long")
+        # through decimal so that "100.0" reads as 100; fractions and numbers out of range are no whole numbers
+        number = text.try_cast("decimal(38,10)")
+        value = F.when(number == F.floor(number), number).try_cast("long")
     else:
         value = text.try_cast(target)
     return F.when(missing, F.lit(None).cast(target)).otherwise(value)
@@ -54,18 +58,21 @@ def _number(c: str, target) -> Column:
 def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read headed CSV with declared column types.
 
-    Every field is read as text first. Empty fields are null in every column;
-    in numeric columns ``NaN``, ``NA`` and ``N/A`` are null too; text columns
-    keep non-empty values exactly as written.
+    Columns are found by their names in the header; a missing one is an error, and
+    so are files of one folder with different headers. Every field is read as text
+    first and may hold line breaks. Empty fields are null in every column;
+    in numeric columns ``NaN``, ``NA`` and ``N/A`` are null too, as is what does not
+    fit the type; text columns keep non-empty values exactly as written.
     """
-    text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
     raw = (
-        spark.read.option("header", "true")
+        spark.read.options(**QUOTING)
+        .option("header", "true")
+        .option("enforceSchema", "false")
+        .option("multiLine", "true")
         .option("nullValue", "")
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .schema(text_schema)
         .csv(path)
     )
     cols = []

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from terrace.session import shared_dir
+
 DEFAULT_FORMAT = "parquet"
 
 # The ten stored tables of a full refresh, in layer order.
@@ -101,6 +103,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has written itself and needs no more."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of everything stored under ``path``."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(jpath).getLength()
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Data files of a stored table (hidden and marker files excluded)."""
     jvm = spark.sparkContext._jvm
@@ -177,16 +191,28 @@ def _interleave_bits(cols: Sequence[Column], bits: int) -> Column:
 
 
 def order_preserving_ordinal(df: DataFrame, c: str) -> Column:
-    """A double that sorts like column ``c``; text uses its first seven UTF-8 bytes."""
+    """A double that sorts like the date, time or number column ``c``; missing values come first."""
     dtype = dict(df.dtypes)[c]
-    if dtype == "string":
-        head = F.rpad(F.substring(F.hex(F.col(c)), 1, 14), 14, "0")
-        return F.conv(head, 16, 10).cast("double")
     if dtype == "date":
-        return F.unix_date(F.col(c)).cast("double")
-    if dtype == "timestamp":
-        return F.unix_micros(F.col(c)).cast("double")
-    return F.col(c).cast("double")
+        value = F.unix_date(F.col(c))
+    elif dtype == "timestamp":
+        value = F.unix_micros(F.col(c))
+    else:
+        value = F.col(c)
+    return F.coalesce(value.cast("double"), F.lit(-1e300))
+
+
+def _with_text_bucket(df: DataFrame, c: str, name: str, buckets: int) -> tuple[DataFrame, int]:
+    """``df`` with the bucket of text column ``c``, and the number of buckets found.
+
+    The distinct texts are sorted as a whole into ranges, and a text's range is its bucket.
+    """
+    shared_dir(df.sparkSession)
+    texts = df.select(F.col(c).alias(f"{name}t")).where(F.col(c).isNotNull()).distinct()
+    ranges = texts.repartitionByRange(buckets, f"{name}t").withColumn(name, F.spark_partition_id()).checkpoint()
+    found = (ranges.agg(F.max(name)).first()[0] or 0) + 1
+    keyed = df.join(ranges, F.col(c) == F.col(f"{name}t"), "left").drop(f"{name}t")
+    return keyed.withColumn(name, F.coalesce(name, F.lit(0))), found
 
 
 def zorder_key(
@@ -194,30 +220,37 @@ def zorder_key(
 ) -> tuple[DataFrame, Column, list[str]]:
     """``df`` with helper columns, its Z-order key over ``cols``, and the helper names.
 
-    Each column is cut into ``2**bits`` equal-count buckets and the bucket bits
-    are interleaved.
-
-    Bucket bounds are approximate quantiles of the whole column: at most ``2**bits - 1``
-    numbers per column reach the driver whatever the table size. Buckets are
-    assigned by binary search over those bounds inside the JVM.
+    Each column is cut into at most ``2**bits`` buckets and the bucket bits are
+    interleaved. Texts are cut into ranges of distinct values. Other columns are cut at
+    approximate quantiles of the whole column: at most ``2**bits - 1`` numbers per column
+    reach the driver whatever the table size.
     """
     from pyspark.ml.feature import Bucketizer
 
     buckets = 1 << bits
-    probs = [i / buckets for i in range(1, buckets)]
     names = [f"__z{i}" for i in range(len(cols))]
-    ordinals = df.select([F.coalesce(order_preserving_ordinal(df, c), F.lit(-1e300)).alias(n) for c, n in zip(cols, names)])
-    bounds = ordinals.approxQuantile(names, probs, 0.001)
-    keyed = df.select("*", *[F.coalesce(order_preserving_ordinal(df, c), F.lit(-1e300)).alias(n) for c, n in zip(cols, names)])
-    bucket_cols = []
-    for n, b in zip(names, bounds):
-        splits = [float("-inf")] + sorted(set(b) or {0.0}) + [float("inf")]
-        keyed = Bucketizer(splits=splits, inputCol=n, outputCol=f"{n}b", handleInvalid="keep").transform(keyed)
+    types = dict(df.dtypes)
+    numeric = [(c, n) for c, n in zip(cols, names) if types[c] != "string"]
+    bounds = {}
+    if numeric:
+        ordinals = df.select([order_preserving_ordinal(df, c).alias(n) for c, n in numeric])
+        quantiles = ordinals.approxQuantile([n for _, n in numeric], [i / buckets for i in range(1, buckets)], 0.001)
+        bounds = {n: q for (_, n), q in zip(numeric, quantiles)}
+    keyed, bucket_cols, helpers = df, [], []
+    for c, n in zip(cols, names):
+        if n in bounds:
+            splits = [float("-inf")] + sorted(set(bounds[n]) or {0.0}) + [float("inf")]
+            keyed = keyed.withColumn(f"{n}v", order_preserving_ordinal(df, c))
+            keyed = Bucketizer(splits=splits, inputCol=f"{n}v", outputCol=n, handleInvalid="keep").transform(keyed)
+            found = len(splits) - 1
+            helpers.append(f"{n}v")
+        else:
+            keyed, found = _with_text_bucket(keyed, c, n, buckets)
+        helpers.append(n)
         # spread the buckets actually found (few for a column with few values) over all bits,
         # so every column weighs the same in the interleaved key
-        found = len(splits) - 1
-        bucket_cols.append(F.floor(F.col(f"{n}b") * buckets / found).cast("int"))
-    return keyed, _interleave_bits(bucket_cols, bits), names + [f"{n}b" for n in names]
+        bucket_cols.append(F.floor(F.col(n) * buckets / found).cast("int"))
+    return keyed, _interleave_bits(bucket_cols, bits), helpers
 
 
 def zorder_write(

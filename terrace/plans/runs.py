@@ -23,6 +23,7 @@ from terrace.plans import reports as R
 from terrace.plans import refresh as RF
 from terrace.plans import scenarios as SC
 from terrace.plans import silver as S
+from terrace.plans import studies as ST
 from terrace.operators import quality as Q
 from terrace.session import run_dir
 from terrace.streaming import incremental as INC
@@ -544,3 +545,31 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def price_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Threshold-crossing alerts per ticker and day over the cleaned quotes."""
     return AL.price_alerts(_stocks(spark, source_dir))
+
+
+# ---------------------------------------------------------------- studies
+
+
+def drawdown_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each ticker's deepest fall from a peak."""
+    return ST.drawdown_profile(_stocks(spark, source_dir))
+
+
+def benchmark_beta(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each ticker's beta and correlation with the benchmark index."""
+    return ST.benchmark_beta(_stocks(spark, source_dir))
+
+
+def golden_cross_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returns of trading on golden crosses against holding, per ticker."""
+    return ST.golden_cross_backtest(_ma(spark, source_dir))
+
+
+def energy_capacity_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capacity series with missing years filled in."""
+    return ST.energy_capacity_filled(silver_energy_frame(spark, source_dir))
+
+
+def company_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the company dimension with history and return it as stored."""
+    return _store(spark, ST.company_history(silver_esg_frame(spark, source_dir)), "star", "gold", "company_history")

@@ -137,22 +137,23 @@ def verified(pairs: DataFrame, rows: DataFrame, n: int, percent: int, folder: st
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "set": [s.tobytes() for s in shingle_sets(batch["text"].tolist(), n)]})
+    texts = rows.join(ids, "id", "left_semi")
 
-    found = stored(rows.join(ids, "id", "left_semi").mapInPandas(sets, "id long, set binary"), f"{folder}/sets")
+    def distinct_sets(texts: pd.Series) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Number of each text's set, and the sets; a leader's text occurs in many rows but is taken apart once."""
+        number, different = pd.factorize(texts)
+        return number, list(shingle_sets(list(different), n))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            (i, xs), (j, ys), keep = distinct_sets(batch["x"]), distinct_sets(batch["y"]), []
+            for x, y in zip(map(xs.__getitem__, i), map(ys.__getitem__, j)):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.loc[keep, ["a", "b"]]
 
-    a, b = found.select(F.col("id").alias("a"), F.col("set").alias("x")), found.select(F.col("id").alias("b"), F.col("set").alias("y"))
+    # texts are sent rather than sets: they compress well, and hashes do not
+    a, b = texts.select(F.col("id").alias("a"), F.col("text").alias("x")), texts.select(F.col("id").alias("b"), F.col("text").alias("y"))
     return stored(pairs.join(a, "a").join(b, "b").mapInPandas(compare, "a long, b long"), f"{folder}/links")
 
 

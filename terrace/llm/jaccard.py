@@ -119,9 +119,10 @@ def _room(percent: int) -> Column:
 def _within_reach(percent: int) -> Column:
     """Whether sizes and positions let two sets be similar; never false for a pair that is.
 
-    ``before`` counts the shingles that precede a common one in both sets. Those before the first common one are in the difference.
+    All shingles before the first common one are in the difference, and so is what one set has more than the other from there on.
     """
-    return (100 * F.least("size", "size2") >= percent * F.greatest("size", "size2")) & (F.col("before") <= _room(percent))
+    apart = F.col("at") + F.col("at2") + F.abs((F.col("size") - F.col("at")) - (F.col("size2") - F.col("at2")))
+    return (100 * F.least("size", "size2") >= percent * F.greatest("size", "size2")) & (apart <= _room(percent))
 
 
 def _sketches_agree(percent: int) -> Column:
@@ -168,16 +169,18 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
     sets = stored(leading_shingles(rows, n, percent), f"{folder}/leading")
     groups = sets.filter("size > 0").groupBy("digest").agg(F.min("id").alias("group"))
-    one = sets.join(groups, "digest").filter("id = group").dropDuplicates(["id"])
+    one = sets.join(groups.select(F.col("group").alias("id")), "id", "left_semi").dropDuplicates(["id"])
 
     about = one.select("id", "size", "sketch")
     other = about.select(F.col("id").alias("id2"), F.col("size").alias("size2"), F.col("sketch").alias("sketch2"))
 
     # lists of two or more sets by leading shingle; each set is held against its lists' leaders
     listed = one.select("id", "size", F.posexplode("lead").alias("at", "shingle"))
-    lists = listed.groupBy("shingle").agg(F.min(F.struct("id", "at", "size")).alias("leader"), F.count(F.lit(1)).alias("members"))
-    listed = stored(listed.join(lists.filter("members > 1"), "shingle").filter("id <> leader.id"), f"{folder}/lists")
-    led = listed.select("id", "size", F.col("leader.id").alias("id2"), F.col("leader.size").alias("size2"), (F.col("at") + F.col("leader.at")).alias("before"))
+    shared = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    listed = stored(listed.join(shared, "shingle"), f"{folder}/lists")
+    leaders = listed.groupBy("shingle").agg(F.min(F.struct("id", "at", "size")).alias("leader"))
+    listed = listed.join(leaders, "shingle").filter("id <> leader.id")
+    led = listed.select("id", "size", "at", F.col("leader.id").alias("id2"), F.col("leader.size").alias("size2"), F.col("leader.at").alias("at2"))
     led = led.filter(_within_reach(percent)).select("id", "id2").distinct()
     led = led.join(about, "id").join(other, "id2").filter(_sketches_agree(percent)).select(F.col("id").alias("a"), F.col("id2").alias("b"))
     led = verified(led, rows, n, percent, f"{folder}/led")
@@ -188,7 +191,7 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     split = rest.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     rest = stored(rest.join(split.select("shingle"), "shingle", "left_semi").join(about, "id"), f"{folder}/rest")
     again = rest.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("id", "at", "component", "size", "sketch")])
-    pairs = rest.join(again, "shingle").withColumn("before", F.col("at") + F.col("at2"))
+    pairs = rest.join(again, "shingle")
     pairs = pairs.filter((F.col("id") < F.col("id2")) & (F.col("component") != F.col("component2")) & _within_reach(percent) & _sketches_agree(percent))
     more = verified(pairs.select(F.col("id").alias("a"), F.col("id2").alias("b")), rows, n, percent, f"{folder}/more")
 

@@ -175,9 +175,10 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
     other = about.select(F.col("id").alias("id2"), F.col("size").alias("size2"), F.col("sketch").alias("sketch2"))
 
     # lists of two or more sets by leading shingle; each set is held against its lists' leaders
-    listed = one.select("id", "size", F.posexplode("lead").alias("at", "shingle"))
+    # (both uses of the exploded rows need the same columns, so that Spark shuffles the documents once; sizes follow later)
+    listed = one.select("id", F.posexplode("lead").alias("at", "shingle"))
     shared = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    listed = stored(listed.join(shared, "shingle"), f"{folder}/lists")
+    listed = stored(listed.join(shared, "shingle").join(one.select("id", "size"), "id"), f"{folder}/lists")
     leaders = listed.groupBy("shingle").agg(F.min(F.struct("id", "at", "size")).alias("leader"))
     listed = listed.join(leaders, "shingle").filter("id <> leader.id")
     led = listed.select("id", "size", "at", F.col("leader.id").alias("id2"), F.col("leader.size").alias("size2"), F.col("leader.at").alias("at2"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from hashlib import md5
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -294,18 +295,23 @@ def bucketed_overwrite(
     rows already clustered per bucket, so Spark plans no shuffle for them.
     ``buckets`` defaults to the session's shuffle width, which matches the
     hash partitioning a window on ``by`` leaves behind, so each writing task
-    produces one file per bucket it holds. Returns the write and the table name.
+    produces one file per bucket it holds. Returns the write and a table name that
+    belongs to this root alone, so jobs on other roots cannot repoint it; the plain
+    ``<layer>.<name>`` shows the root written last.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     _create_layer_database(spark, root, layer)
-    table = f"`{layer}`.`{name}`"
+    plain, table = f"`{layer}`.`{name}`", f"`{layer}`.`{name}_{md5(root.rstrip('/').encode()).hexdigest()[:12]}`"
     counted, obs = _counted(df, f"rows:{layer}.{name}")
     writer = counted.write.format(fmt).mode("overwrite").bucketBy(n, by)
     if sort_by:
         writer = writer.sortBy(*sort_by)
     path = table_path(root, layer, name)
     writer.option("path", path).saveAsTable(table)
+    location = path.replace("'", "\\'")
+    spark.sql(f"DROP TABLE IF EXISTS {plain}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {plain} LIKE {table} LOCATION '{location}'")
     return Written(path, int(obs.get["rows"])), table
 
 

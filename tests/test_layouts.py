@@ -70,3 +70,13 @@ def test_partitioned_write_places_rows_in_their_year(spark, small_dir, tmp_path)
         assert f"/{folder}/" in r.f
     cols = [c for c in stored.columns if c != "processed_timestamp"]
     assert rows(stored.select(cols)) == rows(silver.select(cols))
+
+
+def test_bucketed_tables_of_two_roots_do_not_mix(spark, tmp_path):
+    rows = spark.createDataFrame([("A", 1), ("B", 2)], "ticker string, n int")
+    first, one = st.bucketed_overwrite(rows, str(tmp_path / "one"), "silver", "two_roots", "ticker")
+    _, two = st.bucketed_overwrite(rows.filter("n = 2"), str(tmp_path / "two"), "silver", "two_roots", "ticker")
+    assert first.row_count == 2 and spark.table(one).count() == 2
+    assert spark.table(two).count() == spark.table("silver.two_roots").count() == 1
+    st.bucketed_overwrite(rows.filter("n = 1"), str(tmp_path / "one"), "silver", "two_roots", "ticker")
+    assert [r.ticker for r in spark.table(one).collect()] == ["A"]

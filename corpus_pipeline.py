@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from terrace.llm import jaccard, mixing, packing, quality, toxicity
+from terrace.llm.text import numbered
 from terrace.session import run_dir
 
 
@@ -22,9 +23,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near copies; documents without words stay."""
-    groups = jaccard.similar_components(docs, n=5, percent=80)
-    return docs.join(groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """One document, that of the smallest id, of each group of near copies; documents without words stay.
+
+    A missing id counts as the largest. Of rows that share the smallest id, a hash of the text decides.
+    """
+    rows = numbered(docs, f"{run_dir(spark, 'one-of-similar')}/rows")
+    groups = jaccard.similar_components(rows, key="_row", n=5, percent=80)
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.xxhash64("text").alias("mark"), "_row")
+    first = groups.join(rows.select("_row", order.alias("order")), "_row").groupBy("component_id").agg(F.min("order").alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from terrace.llm.text import SPACES
+from terrace.llm.text import SPACES, numbered
+from terrace.session import run_dir
 
 WEIGHTS = (5, 2, 1)
 #: Words the mix takes as a share of all words.
@@ -93,14 +94,17 @@ def apportion(shares: DataFrame, share: str, seats: Column, group: list[str], or
 
 
 def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 17, weights=WEIGHTS,
-        budget: float = BUDGET, passes: float = MAX_PASSES, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
+        budget: float = BUDGET, passes: float = MAX_PASSES, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS,
+        row: str | None = None) -> DataFrame:
     """What the mix takes of each document: key, size, source_size, target, taken, full_passes, and a run of words.
 
     A document's words are taken ``full_passes`` times whole, and once more from word ``run_start`` on, ``run_words``
     long, wrapping round at the document's end if ``run_wraps`` words remain from its start. Null and blank texts have
-    size 0 and are taken 0 times. Rows that repeat a key count each for itself. An empty table gives an empty result.
+    size 0 and are taken 0 times. Rows that repeat a key count each for itself; ``row``, a column of unique numbers, tells
+    them apart in the result. An empty table gives an empty result.
     """
-    sized = docs.select(F.col(key).alias("_key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
+    number = [row] if row else []
+    sized = docs.select(F.col(key).alias("_key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), *number)
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, budget, passes)
     targets = targets.withColumn("_shards", F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1)))
     block = F.lit(block_words)
@@ -117,7 +121,7 @@ def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str
     shards = apportion(shards, "_share", F.col("_quota"), ["source"], ["_shard"]).withColumnsRenamed(
         {"quota": "_shard_quota", "source": "_s", "_shard": "_h"}
     )
-    line = Window.partitionBy("source", "_shard").orderBy(F.xxhash64(F.col("_key"), F.lit(seed + 1)), "_key", "size")
+    line = Window.partitionBy("source", "_shard").orderBy(F.xxhash64(F.col("_key"), F.lit(seed + 1)), "_key", "size", *number)
     laid = placed.join(
         shards.select("_s", "_h", "_words", "_shard_quota"), F.col("source").eqNullSafe(F.col("_s")) & (F.col("_shard") == F.col("_h"))
     ).withColumn("_end", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0))).withColumn("_start", F.col("_end") - F.col("size"))
@@ -136,17 +140,19 @@ def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str
         .withColumn("run_start", F.greatest(F.col("_from") - F.col("_start"), F.lit(0)))
         .withColumn("run_wraps", overlap(F.lit(0), run_end - F.col("_words")))
         .withColumn("taken", F.col("size") * F.col("full_passes") + F.col("run_words") + F.col("run_wraps"))
-        .select(F.col("_key").alias(key), "source", "size", "source_size", "target", "taken", "full_passes", "run_start", "run_words", "run_wraps")
+        .select(F.col("_key").alias(key), "source", "size", "source_size", "target", "taken", "full_passes", "run_start", "run_words", "run_wraps", *number)
     )
 
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", **options) -> DataFrame:
     """The documents the mix takes, in the input's columns: whole ones once per pass, partly taken ones cut to their run.
 
-    Keys must be unique. A cut text keeps the white space between its words; ``n_chars``, if present, follows the cut.
+    Keys may be missing or repeated: each row is taken for itself. A cut text keeps the white space between its words;
+    ``n_chars``, if present, follows the cut.
     """
-    taken = mix(docs, key, source, text, **options).filter("taken > 0").select(
-        F.col(key).alias("_taken_key"), "full_passes", "run_start", "run_words", "run_wraps", "size"
+    rows = numbered(docs, f"{run_dir(docs.sparkSession, 'mixed-documents')}/rows")
+    taken = mix(rows, key, source, text, row="_row", **options).filter("taken > 0").select(
+        "_row", "full_passes", "run_start", "run_words", "run_wraps", "size"
     )
     pieces = F.concat(
         F.when(F.col("full_passes") > 0, F.array_repeat(F.struct(F.lit(0).cast("long").alias("a"), F.col("size").alias("n")), F.col("full_passes")))
@@ -156,8 +162,8 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", source: str = "source"
             F.struct(F.lit(0).cast("long").alias("a"), F.col("run_wraps").cast("long").alias("n")),
         ),
     )
-    pieces = taken.select("_taken_key", F.col("size").alias("_size"), F.explode(F.filter(pieces, lambda p: p["n"] > 0)).alias("_p"))
-    joined = docs.select(F.struct("*").alias("_document")).join(pieces, F.col(f"_document.{key}") == F.col("_taken_key"))
+    pieces = taken.select("_row", F.col("size").alias("_size"), F.explode(F.filter(pieces, lambda p: p["n"] > 0)).alias("_p"))
+    joined = rows.select("_row", F.struct(*docs.columns).alias("_document")).join(pieces, "_row")
     whole = F.col(f"_document.{text}")
     spaced = F.regexp_extract_all(whole, F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
     cut = F.rtrim(F.array_join(F.slice(spaced, (F.col("_p.a") + 1).cast("int"), F.col("_p.n").cast("int")), ""))

@@ -35,3 +35,10 @@ def stored(frame: DataFrame, path: str) -> DataFrame:
     """Write a table to the shared folder and read it back, so that later steps need not compute it again."""
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def numbered(docs: DataFrame, path: str) -> DataFrame:
+    """The table stored with ``_row``, a number of each row's own, for documents whose keys are missing or repeated."""
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows.write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.schema(rows.schema).parquet(path)

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from terrace.llm import hidden_markov, jaccard, mixing, packing, quality, spot_signatures, token_counts, token_files, toxicity, url_filter
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int, score string"
@@ -113,6 +114,17 @@ def test_mix_meets_its_targets(docs):
     assert sum(len(r.text.encode().split()) for r in mixed.collect()) == sum(r.taken for r in rows)
 
 
+def test_missing_and_repeated_ids_stay_apart(spark):
+    # texts made up for the test: each of its own words, so that only exact copies are alike
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(40))
+    rows = [(None, text(0)), (None, text(1)), (7, text(2)), (7, text(2)), (7, text(2)), (7, text(3)), (9, text(4)), (None, text(4)), (8, text(4))]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id long, text string, source string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(None, text(0)), (None, text(1)), (7, text(2)), (7, text(3)), (8, text(4))])
+    mixed = Counter((r.doc_id, r.text) for r in mixing.mixed_documents(docs, budget=2.0).collect())
+    assert mixed == Counter(rows * 2)
+
+
 def test_base_score_and_forward_pass(docs):
     held_out = F.col("doc_id") % 5 == 0
     rows = {r.doc_id: r for r in hidden_markov.score_texts(docs, held_out, rounds=2).collect()}

@@ -8,14 +8,16 @@ Jaccard similarity, and only within reach of each other's set length.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from terrace.llm.text import COMMON_WORDS, words_of
+from terrace.llm.text import COMMON_WORDS, numbered, words_of
+from terrace.session import run_dir
 
 #: Common words of each language that start a spot.
 ANCHORS_PER_LANGUAGE = 6
@@ -49,12 +51,17 @@ def as_text(found: np.ndarray) -> str:
     return found.astype(">u4").tobytes().hex()
 
 
-def likeness(a: np.ndarray, b: np.ndarray, least: float = 0.0) -> float:
-    """Jaccard similarity of two fingerprints; 0 without comparing them if their lengths rule out ``least``."""
+def from_text(fingerprint: str) -> np.ndarray:
+    """The spots of a fingerprint given as text."""
+    return np.frombuffer(bytes.fromhex(fingerprint), ">u4")
+
+
+def likeness(a: np.ndarray, b: np.ndarray, percent: int = 0) -> float:
+    """Jaccard similarity of two fingerprints; 0 without comparing them if their lengths rule out ``percent``."""
     short, long = sorted((len(a), len(b)))
     if long == 0:
         return 1.0
-    if short < least * long or short == 0:
+    if 100 * short < percent * long or short == 0:
         return 0.0
     both = len(np.intersect1d(a, b, assume_unique=True))
     return both / (short + long - both)
@@ -113,3 +120,40 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     schema = f"key {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     ordered = in_order(whole, key, [key, "text"]).withColumnRenamed(key, "key")
     return ordered.mapInPandas(compare, schema).withColumnRenamed("key", key)
+
+
+def near_copies(found: DataFrame, percent: int = 80, fingerprint: str = "fingerprint") -> DataFrame:
+    """All pairs of different fingerprints with a likeness of at least ``percent`` (1 to 100): fingerprint, other, likeness.
+
+    ``found`` has a fingerprint per document, as text. Documents with equal ones are copies already and count once here; a join on
+    the fingerprint leads back to them. Each pair comes once, the shorter fingerprint first.
+
+    Fingerprints are parted by set length, so that each meets only those within reach of its own. Two that are similar enough
+    share a spot among the first few of each, rarest first; only pairs that do are compared.
+    """
+    different = found.select(F.col(fingerprint).alias("fingerprint")).filter("fingerprint <> ''").distinct()
+    sets = numbered(different, f"{run_dir(found.sparkSession, 'near-copies')}/sets")
+    spot = F.explode(F.regexp_extract_all("fingerprint", F.lit(".{8}"), F.lit(0))).alias("spot")
+    listed = sets.select("_row", (F.char_length("fingerprint") / 8).cast("long").alias("size"), spot)
+    listed = listed.join(listed.groupBy("spot").agg(F.count(F.lit(1)).alias("members")), "spot")
+    rarest = F.row_number().over(Window.partitionBy("_row").orderBy("members", "spot"))
+    least = F.expr(f"(size * {percent} + 99) div 100")
+    leading = listed.withColumn("_at", rarest).filter((F.col("_at") <= F.col("size") - least + 1) & (F.col("members") > 1))
+
+    # a set lies in one class of lengths and looks for shorter ones in all classes that they can lie in
+    length_class = lambda size: F.floor(F.log(size) / log(100 / min(percent, 99)))
+    short = leading.select("spot", length_class(F.col("size")).alias("class"), "_row", "size")
+    classes = F.explode(F.sequence(length_class(least), length_class(F.col("size"))))
+    long = leading.select("spot", classes.alias("class"), F.col("_row").alias("_row2"), F.col("size").alias("size2"))
+    before = (F.col("size") < F.col("size2")) | ((F.col("size") == F.col("size2")) & (F.col("_row") < F.col("_row2")))
+    pairs = short.join(long, ["class", "spot"]).filter(before & (100 * F.col("size") >= percent * F.col("size2"))).select("_row", "_row2").distinct()
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            alike = [likeness(from_text(a), from_text(b), percent) for a, b in zip(batch["fingerprint"], batch["other"])]
+            batch = batch.assign(likeness=np.array(alike, float))
+            yield batch[batch["likeness"] >= percent / 100]
+
+    other = sets.select(F.col("_row").alias("_row2"), F.col("fingerprint").alias("other"))
+    texts = pairs.join(sets, "_row").join(other, "_row2").select("fingerprint", "other")
+    return texts.mapInPandas(compare, "fingerprint string, other string, likeness double")

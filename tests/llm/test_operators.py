@@ -152,6 +152,20 @@ def test_fingerprints_see_the_edit(docs):
     assert rows[2].near_edited > rows[5].near_next
 
 
+@pytest.mark.parametrize("percent", [30, 70, 100])
+def test_near_copies_are_found_wherever_they_lie(spark, percent):
+    rng = random.Random(8)
+    base = [rng.sample(range(500), rng.randint(1, 40)) for _ in range(12)]
+    sets = {frozenset(rng.sample(b, rng.randint(1, len(b))) + rng.sample(range(500), rng.randint(0, 3))) for b in base for _ in range(8)}
+    coded = {spot_signatures.as_text(np.array(sorted(s), np.uint32)): s for s in sets}
+    docs = spark.createDataFrame([(f,) for f in [*coded, *coded, "", None]], "fingerprint string").repartition(3)
+    found = spot_signatures.near_copies(docs, percent).collect()
+    alike = {frozenset(p): len(coded[p[0]] & coded[p[1]]) / len(coded[p[0]] | coded[p[1]]) for p in combinations(coded, 2)}
+    assert len(found) == len({frozenset(r[:2]) for r in found})
+    assert {frozenset(r[:2]): r.likeness for r in found} == {p: x for p, x in alike.items() if x >= percent / 100}
+    assert found or percent == 100
+
+
 def test_toxicity_holds_out(spark):
     # insults made up for the test: "blarg" and words that begin with "zonk"
     rng = random.Random(3)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 #: Words in a host that mark a URL as bad when nobody has labelled it.
 BAD_WORDS = ("adult", "ads", "bets", "casino", "pills", "porn", "spam", "xxx")
-#: Labelled URLs of each kind from which the trees are grown, taken by a hash of the URL.
+#: Labelled URLs of each kind from which the trees are grown, taken by a hash of the URL and weighed by how many they stand for.
 MAX_LABELLED = 10_000
 TREES, DEPTH = 10, 4
 FEATURES = ("url_length", "host_length", "depth", "digit_ratio", "entropy", "parameters", "hyphens", "host_parts", "longest_part", "suffix_rate")
@@ -75,7 +75,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], labelled: DataFr
     seen = with_features(with_host_and_path(pages, url), url)
     known = listed_labels(seen) if labelled is None else with_features(with_host_and_path(labelled, url), url)
     known = known.filter(F.col("host") != "").select("label", "suffix", *FEATURES[:-1], F.col(url).alias("_url"))
-    kinds = {r["label"] for r in known.select("label").distinct().collect()}
+    kinds = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     rule, says = matching_rule(rules)
     if len(kinds) < 2:
         scored = seen.withColumn("score", F.lit(float(max(kinds, default=0))))
@@ -84,11 +84,12 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], labelled: DataFr
         overall = known.agg(F.avg("label")).head()[0]
         rates = known.groupBy("suffix").agg(((F.sum("label") + 10 * overall) / (F.count(F.lit(1)) + 10)).alias("suffix_rate"))
         taken = [known.filter(F.col("label") == k).orderBy(F.xxhash64("_url"), "_url").limit(MAX_LABELLED) for k in (0, 1)]
+        taken = [t.withColumn("_weight", F.lit(max(1.0, kinds[k] / MAX_LABELLED))) for k, t in enumerate(taken)]
         join = lambda t: t.join(rates, "suffix", "left").fillna(overall, ["suffix_rate"])
         gather = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
-        trees = GBTClassifier(featuresCol="_features", labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=11, predictionCol="_said")
+        trees = GBTClassifier(featuresCol="_features", labelCol="label", weightCol="_weight", maxIter=TREES, maxDepth=DEPTH, seed=11, predictionCol="_said")
         trees = trees.setRawPredictionCol("_raw").setProbabilityCol("_p")
-        model = trees.fit(gather.transform(join(taken[0].union(taken[1]))).select("label", "_features"))
+        model = trees.fit(gather.transform(join(taken[0].union(taken[1]))).select("label", "_weight", "_features"))
         scored = model.transform(gather.transform(join(seen)))
         scored = scored.withColumn("score", _second(F.col("_p")))
     own = [c for c in pages.columns if c not in ("host", "path", "rule", "score", "verdict")]

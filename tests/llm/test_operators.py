@@ -198,6 +198,15 @@ def test_url_rules_come_first(spark):
     ]
 
 
+def test_url_scores_follow_the_share_of_bad_ones_in_large_tables(spark, monkeypatch):
+    # URLs made up for the test; one in ten is bad, and nothing in its form tells
+    urls = [(f"https://site.example.org/{'a/' * (i % 3)}{i}", int(i % 10 == 0)) for i in range(100, 700)]
+    labelled = spark.createDataFrame(urls, "url string, label int")
+    monkeypatch.setattr(url_filter, "MAX_LABELLED", 60)
+    found = url_filter.filter_urls(labelled.select("url"), [], labelled).agg(F.avg("score"), F.count_if(F.col("verdict") == "block")).head()
+    assert found[0] == pytest.approx(0.1, abs=0.08) and found[1] < 60
+
+
 def test_empty_tables_give_empty_results(empty, spark, tmp_path):
     path = _tokenizer("word_bpe_49k.json")
     labels = spark.createDataFrame([], "doc_id long, toxic int")

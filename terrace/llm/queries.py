@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from terrace.llm import hidden_markov, jaccard, mixing, packing, quality, spot_signatures, token_counts, token_files, toxicity, url_filter
+from terrace.llm import hidden_markov, jaccard, mixing, packing, quality, spot_signatures, token_counts, token_files, toxicity, url_filter, warc
 from terrace.llm.text import residue
 
 #: Host and path rules of the registered URL filter.
@@ -74,3 +74,9 @@ def quality_verdicts(spark: SparkSession, src: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, src: str) -> DataFrame:
     """Where does each piece of each document lie in sequences of 2048 tokens?"""
     return packing.pack(_documents(spark, src), _tokenizer("word_bpe_49k.json"))
+
+
+def archived_pages(spark: SparkSession, src: str) -> DataFrame:
+    """Write every page to web archives, equal pages once, and list what the archives hold."""
+    archived = warc.archive_pages(spark.read.parquet(f"{src}/pages.parquet"))
+    return archived.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

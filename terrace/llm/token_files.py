@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
+from terrace.llm.files import folder_uri, open_location
 from terrace.llm.tokens import ids_crc32, worker_encoder
 from terrace.session import run_dir
 
@@ -22,13 +23,6 @@ SEQUENCE_TOKENS = 2048
 BATCH_SEQUENCES = 256
 
 
-def _open(path: str):
-    """File system and path within it, for any location that Arrow can reach."""
-    from pyarrow import fs
-
-    return fs.FileSystem.from_uri(path)
-
-
 class SequenceWriter:
     """Writes ids to one file of sequences; only one record batch is held at a time."""
 
@@ -38,7 +32,7 @@ class SequenceWriter:
         self.pa, self.length, self.dtype = pa, length, dtype
         self.ids_type = pa.list_(pa.from_numpy_dtype(dtype), length)
         schema = pa.schema([("input_ids", self.ids_type), ("attention_mask", pa.list_(pa.bool_(), length))])
-        system, name = _open(path)
+        system, name = open_location(path)
         self.sink = system.open_output_stream(name)
         self.file = pa.ipc.new_file(self.sink, schema)
         self.schema, self.waiting, self.held = schema, [], 0
@@ -102,16 +96,13 @@ def write_sequences(docs: DataFrame, tokenizer_file: str, folder: str, key: str
         writer.close()
         n = np.asarray(lengths, np.int64)
         index = pa.table({"key": pa.array(keys, from_pandas=True), "start": np.cumsum(n) - n, "n_tokens": n})
-        system, name = _open(f"{path}.index.arrow")
+        system, name = open_location(f"{path}.index.arrow")
         with system.open_output_stream(name) as sink, pa.ipc.new_file(sink, index.schema) as out:
             out.write_table(index)
         yield pd.DataFrame({"part": [part], "path": [f"{path}.arrow"], "index_path": [f"{path}.index.arrow"], "documents": [len(n)], "tokens": [int(n.sum())]})
 
     spark = docs.sparkSession
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(folder)
-    target.getFileSystem(conf).mkdirs(target)
-    folder = target.getFileSystem(conf).makeQualified(target).toString().replace("file:/", "file:///", 1).replace("file://///", "file:///")
+    folder = folder_uri(spark, folder)
     ordered = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).repartitionByRange("key").sortWithinPartitions("key")
     files = ordered.mapInPandas(write, "part int, path string, index_path string, documents long, tokens long")
     files.write.parquet(f"{folder}/files")
@@ -128,12 +119,12 @@ def read_documents(files: DataFrame, key: str = "doc_id", key_type: str = "bigin
 
         for batch in batches:
             for f in batch.itertuples():
-                system, name = _open(f.index_path)
+                system, name = open_location(f.index_path)
                 with system.open_input_file(name) as source:
                     index = pa.ipc.open_file(source).read_all()
                 ends = (index["start"].to_numpy() + index["n_tokens"].to_numpy()).tolist()
                 crcs, crc, at, i = [], 0, 0, 0
-                system, name = _open(f.path)
+                system, name = open_location(f.path)
                 with system.open_input_file(name) as source:
                     sequences = pa.ipc.open_file(source)
                     for b in range(sequences.num_record_batches):

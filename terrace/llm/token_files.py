@@ -40,8 +40,9 @@ class SequenceWriter:
     def add(self, ids: bytes) -> None:
         self.waiting.append(ids)
         self.held += len(ids) // self.dtype.itemsize
-        if self.held >= self.length * BATCH_SEQUENCES:
-            self._flush(self.held // self.length * self.length)
+        whole = self.length * BATCH_SEQUENCES
+        if self.held >= whole:
+            self._flush(self.held // whole * whole)
 
     def _flush(self, n: int) -> None:
         """Write the first ``n`` ids and padding up to a whole sequence."""
@@ -65,6 +66,18 @@ class SequenceWriter:
         self.sink.close()
 
 
+def read_sequence(path: str, i: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and mask of sequence ``i`` of a file; a local file is mapped into memory and only this sequence's pages are read."""
+    import pyarrow as pa
+
+    system, name = open_location(path)
+    source = pa.memory_map(name) if system.type_name == "local" else system.open_input_file(name)
+    with source:
+        batch, row = pa.ipc.open_file(source).get_batch(i // BATCH_SEQUENCES), i % BATCH_SEQUENCES
+        ids, mask = (batch[c][row].values for c in ("input_ids", "attention_mask"))
+        return ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
+
+
 def write_sequences(docs: DataFrame, tokenizer_file: str, folder: str, key: str = "doc_id", text: str = "text", end_id: int = 0,
                     sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Encode whole texts, append ``end_id`` to each, and write them in key order; returns the files written.

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from terrace.llm import hidden_markov, jaccard, mixing, packing, quality, spot_signatures, token_counts, token_files, toxicity, url_filter
+from terrace.llm import hidden_markov, jaccard, mixing, packing, quality, spot_signatures, token_counts, token_files, tokens, toxicity, url_filter
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int, score string"
 PROSE = "the cat and the dog sat on a mat in the house of an old man who was to leave it by noon with his bags"
@@ -56,6 +56,32 @@ def _crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_unknown_splitting_rules_leave_texts_to_the_library(tmp_path, name):
+    from tokenizers import Regex, Tokenizer, pre_tokenizers
+
+    changed = Tokenizer.from_file(_tokenizer(name))
+    changed.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(Regex("o|[ ]+"), "removed"), pre_tokenizers.ByteLevel(False, use_regex=False)])
+    changed.save(str(tmp_path / name))
+    for path, by_pieces in ((_tokenizer(name), True), (str(tmp_path / name), False)):
+        encoder = tokens.CachedEncoder(path, cache_entries=5)
+        assert (encoder.pieces("a b") is not None) == by_pieces
+        for t in [*(t for t in _texts() if t), "don't, o'er 12 the_end!", "Éa ß-é 'll"] * 2:
+            assert encoder.encode(t) == np.array(_ids(path, t, []), encoder.dtype).tobytes()
+
+
+def test_each_sequence_is_found_by_its_number(spark, tmp_path):
+    path, texts = _tokenizer("byte_bpe_50k.json"), ["one two", "far " * 6000, "three", "wide " * 9000, "end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    files = token_files.write_sequences(docs, path, str(tmp_path), sequence_tokens=8).orderBy("part").collect()
+    for f in files:
+        ids = sum((_ids(path, t, [0]) for t in texts[: f.documents]), [])
+        texts = texts[f.documents :]
+        for i in (0, 1, 255, 256, 257, len(ids) // 8):
+            found, mask = token_files.read_sequence("file://" + f.path.removeprefix("file://"), i)
+            assert found[mask].tolist() == ids[8 * i : 8 * i + 8]
+
+
 @pytest.mark.parametrize("n,percent", [(4, 85), (5, 80), (2, 60)])
 def test_similar_components_equal_brute_force(docs, n, percent):
     sets = {}

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 # Values that must stay as they are for results to match the published tables.
 SOURCE_TAG_QUOTES = "yahoo_finance_csv"  # bronze source tag of quote rows
@@ -33,7 +34,8 @@ HOURS_PER_YEAR = 8760
 
 # Decimal type used for exact means and ratios of fixed-place inputs (scores with
 # 2 places, capacity factors with 3): eight fraction digits hold every input
-# exactly and the mean keeps twelve, enough to decide every half-up tie.
+# exactly and the mean keeps twelve, enough to decide every half-up tie. It ends at 10^12; larger values are
+# computed as doubles, which concerns their own row or group alone.
 EXACT = "decimal(20,8)"
 
 
@@ -73,20 +75,41 @@ def round_metric(x: str | Column, places: int) -> Column:
     return r.cast("long") if places == 0 else r
 
 
+def exact(x: str | Column) -> Column:
+    """``x`` as an exact decimal; null where it does not fit."""
+    return col_(x).try_cast(EXACT)
+
+
 def exact_mean(x: str | Column, places: int) -> Column:
     """Aggregate: mean of fixed-place values computed in decimal, rounded half-up.
 
     A double mean of two-place values lands next to, not on, a .xx5 tie and
     then rounds by accident of summation order; the decimal mean is exact.
     """
-    return F.round(F.avg(col_(x).cast(EXACT)), places).cast("double")
+    fits = F.count(exact(x)) == F.count(x)
+    return F.when(fits, F.round(F.avg(exact(x)), places).cast("double")).otherwise(F.round(F.avg(x), places))
+
+
+def exact_sum(x: str | Column, places: int, over: WindowSpec | None = None) -> Column:
+    """Aggregate or, with ``over``, window function: sum of fixed-place values computed in decimal, rounded half-up."""
+    n, fitting, total, plain = (c if over is None else c.over(over) for c in (F.count(x), F.count(exact(x)), F.sum(exact(x)), F.sum(x)))
+    return F.when(fitting == n, F.round(total, places).cast("double")).otherwise(F.round(plain, places))
+
+
+def exact_difference(a: str | Column, b: str | Column, places: int) -> Column:
+    """``round(a - b)`` of fixed-place values, computed in decimal."""
+    return F.coalesce(F.round(exact(a) - exact(b), places).cast("double"), F.round(col_(a) - col_(b), places))
+
+
+def exact_ratio(num: str | Column, den: str | Column, factor: int, places: int) -> Column:
+    """``round(num * factor / den, places)`` in decimal; null when ``den`` is 0 or null."""
+    ratio = F.round(F.try_divide(exact(num) * factor, exact(den)), places).cast("double")
+    return F.coalesce(ratio, F.round(F.try_divide(col_(num).cast("double") * factor, col_(den).cast("double")), places))
 
 
 def exact_ratio_pct(num: str | Column, den: str | Column, places: int) -> Column:
     """``round(num / den * 100, places)`` in decimal; null when ``den`` is 0 or null."""
-    n = col_(num).cast(EXACT)
-    d = col_(den).cast(EXACT)
-    return F.round(F.try_divide(n * 100, d), places).cast("double")
+    return exact_ratio(num, den, 100, places)
 
 
 def count_ratio_pct(num: str | Column, den: str | Column, places: int) -> Column:
@@ -104,9 +127,8 @@ def change_pct(new: str | Column, old: str | Column, places: int | None = 2) ->
     """
     if places is None:
         return F.try_divide(col_(new) - col_(old), col_(old)) * 100
-    n = col_(new).cast(EXACT)
-    o = col_(old).cast(EXACT)
-    return F.round(F.try_divide((n - o) * 100, o), places).cast("double")
+    change = F.round(F.try_divide((exact(new) - exact(old)) * 100, exact(old)), places).cast("double")
+    return F.coalesce(change, F.round(F.try_divide(col_(new) - col_(old), col_(old)) * 100, places))
 
 
 def band(x: str | Column, bands: Sequence[tuple[float, str]], top: str, null_label: str | None = "top") -> Column:
@@ -152,12 +174,12 @@ def intraday_return(open_: str | Column = "open", close: str | Column = "close")
 
 def capacity_utilization(factor: str | Column = "capacity_factor") -> Column:
     """Capacity factor as a percent, 2 places."""
-    return F.round(col_(factor) * 100, 2)
+    return exact_ratio(factor, F.lit(1), 100, 2)
 
 
 def generation_per_mw(gwh: str | Column = "generation_gwh", mw: str | Column = "capacity_mw") -> Column:
     """MWh generated per MW installed, 2 places; null when capacity is 0."""
-    return F.round(F.try_divide(col_(gwh) * 1000, col_(mw)), 2)
+    return exact_ratio(gwh, mw, 1000, 2)
 
 
 def implied_capacity_factor(gwh: str | Column, mw: str | Column) -> Column:

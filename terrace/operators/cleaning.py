@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType, TimestampType
+from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
 
 from terrace.functions.columns import format_date
 from terrace.sources.storage import path_exists
@@ -22,7 +22,7 @@ def normalize_quotes(df: DataFrame, ticker: str | Column) -> DataFrame:
     """
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     date = F.col("Date")
-    if isinstance(types.get("Date"), (DateType, TimestampType)):
+    if isinstance(types.get("Date"), (DateType, TimestampType, TimestampNTZType)):
         date = format_date(date)
     tag = F.lit(ticker) if isinstance(ticker, str) else ticker
     return df.select(

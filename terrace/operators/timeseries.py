@@ -72,7 +72,3 @@ def elapsed_fraction(entity: str, time: str) -> Column:
     span = F.datediff(last, first)
     return F.when(span == 0, F.lit(0.0)).otherwise(F.datediff(F.col(time), first) / span)
 
-
-def add_moving_averages(df: DataFrame, sizes: Sequence[int] = (7, 30, 90)) -> DataFrame:
-    """Add ``ma_<n>d`` for each size (2 places, half-up)."""
-    return df.withColumns({f"ma_{n}d": moving_mean("ticker", "date", "close", n) for n in sizes})

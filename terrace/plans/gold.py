@@ -69,8 +69,8 @@ def energy_trend_summary(energy: DataFrame) -> DataFrame:
     year, even across a gap; null on the first year and against a zero total.
     """
     totals = energy.groupBy("country", "year").agg(
-        F.round(F.sum(F.col("installed_capacity_mw").cast(C.EXACT)), 2).cast("double").alias("total_capacity_mw"),
-        F.round(F.sum(F.col("generation_gwh").cast(C.EXACT)), 2).cast("double").alias("total_generation_gwh"),
+        C.exact_sum("installed_capacity_mw", 2).alias("total_capacity_mw"),
+        C.exact_sum("generation_gwh", 2).alias("total_generation_gwh"),
         C.exact_mean("capacity_factor", 3).alias("avg_capacity_factor"),
         F.count("energy_type").alias("energy_type_count"),
     )

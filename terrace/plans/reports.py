@@ -179,9 +179,7 @@ def company_comparison(esg: DataFrame) -> DataFrame:
         "latest_date",
         "total_esg_risk_score",
         "sector_avg_latest",
-        F.round(
-            F.col("total_esg_risk_score").cast(C.EXACT) - F.col("sector_avg_latest").cast(C.EXACT), 2
-        ).cast("double").alias("diff_from_sector"),
+        C.exact_difference("total_esg_risk_score", "sector_avg_latest", 2).alias("diff_from_sector"),
     )
 
 
@@ -193,17 +191,20 @@ def sector_headlines(esg: DataFrame) -> DataFrame:
     """
     scores = ("total_esg_risk_score", "environmental_risk", "social_risk", "governance_risk")
     per_company = esg.groupBy("sector", "ticker").agg(
-        *[F.sum(F.col(s).cast(C.EXACT)).alias(f"sum_{s}") for s in scores],
+        *[F.when(F.count(C.exact(s)) == F.count(s), F.sum(C.exact(s))).alias(f"exact_{s}") for s in scores],
+        *[F.sum(s).alias(f"sum_{s}") for s in scores],
         *[F.count(s).alias(f"n_{s}") for s in scores],
         F.bool_or("has_controversy").alias("any_controversy"),
     )
+
+    def mean(s: str) -> Column:
+        exact, plain = (F.round(F.try_divide(F.sum(f"{total}_{s}"), F.sum(f"n_{s}")), 2).cast("double") for total in ("exact", "sum"))
+        return F.when(F.count(f"exact_{s}") == F.count(f"sum_{s}"), exact).otherwise(plain)
+
     per_sector = per_company.groupBy("sector").agg(
         F.count(F.lit(1)).alias("companies"),
         F.count_if(F.col("any_controversy")).alias("with_controversy"),
-        *[
-            F.round(F.try_divide(F.sum(f"sum_{s}"), F.sum(f"n_{s}")), 2).cast("double").alias(f"avg_{s}")
-            for s in scores
-        ],
+        *[mean(s).alias(f"avg_{s}") for s in scores],
     )
     return per_sector.select(
         "sector",
@@ -338,7 +339,7 @@ def total_capacity_by_year(trends: DataFrame) -> DataFrame:
     """Installed capacity per year summed over countries."""
     return trends.groupBy("year").agg(
         F.count(F.lit(1)).alias("countries"),
-        F.round(F.sum(F.col("total_capacity_mw").cast(C.EXACT)), 2).cast("double").alias("total_capacity_mw"),
+        C.exact_sum("total_capacity_mw", 2).alias("total_capacity_mw"),
     )
 
 
@@ -371,16 +372,14 @@ def capacity_by_technology(energy: DataFrame) -> DataFrame:
 
 def technology_mix(energy: DataFrame) -> DataFrame:
     """Each technology's share of its country's capacity in each year."""
-    total = F.sum(F.col("installed_capacity_mw").cast(C.EXACT)).over(Window.partitionBy("country", "year"))
-    share = F.round(F.try_divide(F.col("installed_capacity_mw").cast(C.EXACT) * 100, total), 2).cast("double")
+    total = C.exact_sum("installed_capacity_mw", 8, Window.partitionBy("country", "year"))
+    share = C.exact_ratio_pct("installed_capacity_mw", total, 2)
     return energy.select("country", "year", "energy_type", "installed_capacity_mw", share.alias("share_pct"))
 
 
 def technology_growth(energy: DataFrame) -> DataFrame:
     """Per technology: capacity growth from its first to its last year, over country sums."""
-    yearly = energy.groupBy("energy_type", "year").agg(
-        F.sum(F.col("installed_capacity_mw").cast(C.EXACT)).alias("capacity")
-    )
+    yearly = energy.groupBy("energy_type", "year").agg(C.exact_sum("installed_capacity_mw", 8).alias("capacity"))
     ends = yearly.groupBy("energy_type").agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
@@ -391,8 +390,8 @@ def technology_growth(energy: DataFrame) -> DataFrame:
         "energy_type",
         "first_year",
         "last_year",
-        F.col("first").cast("double").alias("first_capacity_mw"),
-        F.col("last").cast("double").alias("last_capacity_mw"),
+        F.col("first").alias("first_capacity_mw"),
+        F.col("last").alias("last_capacity_mw"),
         C.change_pct(F.col("last"), F.col("first"), 2).alias("growth_pct"),
     )
 
@@ -406,9 +405,7 @@ def capacity_factor_change(energy: DataFrame) -> DataFrame:
         F.min_by("f", "year").alias("first_avg_factor"),
         F.max_by("f", "year").alias("last_avg_factor"),
     )
-    change = F.round(
-        F.col("last_avg_factor").cast(C.EXACT) - F.col("first_avg_factor").cast(C.EXACT), 3
-    ).cast("double")
+    change = C.exact_difference("last_avg_factor", "first_avg_factor", 3)
     return ends.select("*", change.alias("change"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.plans import alerts as AL
+from terrace.plans import audit as AU
 from terrace.plans import bronze as B
 from terrace.plans import dashboard as D
 from terrace.plans import gold as G
@@ -530,7 +531,7 @@ def quotes_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFram
     silver_path = st.table_path(root, "silver", "stocks_clean_by_ticker")
     gold_path = st.table_path(root, "gold", "stocks_moving_avg_by_ticker")
     quotes = raw.quotes(spark, source_dir)
-    last_batch = int(quotes.agg(F.max("batch_id")).first()[0] * PROCESSED_SHARE)
+    last_batch = int((quotes.agg(F.max("batch_id")).first()[0] or 0) * PROCESSED_SHARE)
     INC.build_by_ticker(spark, quotes.where(F.col("batch_id") <= last_batch), silver_path, gold_path)
     return INC.incremental_refresh(spark, quotes, silver_path, gold_path, last_batch)
 
@@ -573,3 +574,16 @@ def energy_capacity_filled(spark: SparkSession, source_dir: str) -> DataFrame:
 def company_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the company dimension with history and return it as stored."""
     return _store(spark, ST.company_history(silver_esg_frame(spark, source_dir)), "star", "gold", "company_history")
+
+
+def esg_screen_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly returns of the stocks in each ESG risk category."""
+    return ST.esg_screen_backtest(_stocks(spark, source_dir), silver_esg_frame(spark, source_dir))
+
+
+# ---------------------------------------------------------------- audited publishing
+
+
+def audited_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check new silver tables and publish those that pass; one row per check."""
+    return AU.audited_refresh(spark, RF.Sources.read(spark, source_dir), run_dir(spark, "published"))

@@ -35,6 +35,16 @@ def quote_filter(strict: bool = False) -> Column:
     return keep
 
 
+def esg_filter() -> Column:
+    """Assessments worth cleaning: a total score."""
+    return F.col("total_esg_risk_score").isNotNull()
+
+
+def energy_filter() -> Column:
+    """Capacity rows worth cleaning: capacity and generation."""
+    return F.col("capacity_mw").isNotNull() & F.col("generation_gwh").isNotNull()
+
+
 def quote_winner_order() -> list[Column]:
     """Which copy of a (date, ticker) wins: the latest arrival, then the larger values."""
     return [F.col("received_at").desc_nulls_last()] + [
@@ -94,7 +104,7 @@ def silver_esg(esg: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
         *[C.nan_to_null(c).alias(c) for c in ESG_SCORES],
         "controversy_score",
         C.parse_date("last_processing_date").alias("last_processing_date"),
-    ).where(F.col("total_esg_risk_score").isNotNull())
+    ).where(esg_filter())
     order = [
         F.col(c).desc_nulls_last()
         for c in (*ESG_SCORES, "controversy_score", "company_name", "sector")
@@ -130,12 +140,9 @@ def silver_energy(energy: DataFrame, as_of: _dt.datetime | None = None) -> DataF
         "year",
         F.col("technology_type").alias("energy_type"),
         *[C.nan_to_null(c).alias(c) for c in ENERGY_MEASURES],
-    ).where(F.col("capacity_mw").isNotNull() & F.col("generation_gwh").isNotNull())
+    ).where(energy_filter())
     order = [F.col(c).desc_nulls_last() for c in ENERGY_MEASURES]
     deduped = dedup_by_key(typed, ["country", "year", "energy_type"], order)
-    yield_per_mw = F.round(
-        F.try_divide(F.col("generation_gwh").cast(C.EXACT) * 1000, F.col("capacity_mw").cast(C.EXACT)), 2
-    ).cast("double")
     return deduped.select(
         "country",
         "year",
@@ -143,8 +150,8 @@ def silver_energy(energy: DataFrame, as_of: _dt.datetime | None = None) -> DataF
         F.col("capacity_mw").alias("installed_capacity_mw"),
         "generation_gwh",
         "capacity_factor",
-        F.round(F.col("capacity_factor").cast(C.EXACT) * 100, 2).cast("double").alias("capacity_utilization_pct"),
-        yield_per_mw.alias("avg_generation_mwh_per_mw"),
+        C.capacity_utilization().alias("capacity_utilization_pct"),
+        C.generation_per_mw().alias("avg_generation_mwh_per_mw"),
         C.technology_group("energy_type").alias("renewable_type_group"),
         run_clock(as_of).alias("processed_timestamp"),
     )

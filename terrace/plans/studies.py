@@ -140,3 +140,26 @@ def company_history(esg: DataFrame) -> DataFrame:
         F.date_sub(following, 1).alias("valid_to"),
         following.isNull().alias("is_current"),
     )
+
+
+def esg_screen_backtest(stocks: DataFrame, esg: DataFrame) -> DataFrame:
+    """Monthly equal-weight returns of the stocks in each ESG risk category, and what 100 invested would have become.
+
+    A ticker's category in a month is that of its latest assessment dated before the month began, so nothing is
+    known in advance; tickers without one are ``Unrated``. A return needs a close in this and in the previous calendar month.
+    Assessments and months of a ticker are laid on one time line, so no date is paired with all others.
+    """
+    line = Window.partitionBy("ticker").orderBy("day", "assessed")
+    month = F.trunc("date", "month")
+    closes = _priced(stocks).groupBy("ticker", month.alias("day")).agg(F.max_by("close", "date").alias("close"))
+    w = Window.partitionBy("ticker").orderBy("day")
+    previous = F.when(F.lag("day").over(w) == F.add_months("day", -1), F.lag("close").over(w))
+    returns = closes.select("ticker", "day", ((F.col("close") / previous - 1) * 100).alias("r")).where("r IS NOT NULL")
+    rated = esg.where(F.col("last_processing_date").isNotNull())
+    rated = rated.select("ticker", F.col("last_processing_date").alias("day"), F.lit(True).alias("assessed"), "risk_category")
+    both = returns.withColumn("assessed", F.lit(False)).unionByName(rated, allowMissingColumns=True)
+    category = F.coalesce(F.last("risk_category", ignorenulls=True).over(line), F.lit("Unrated"))
+    monthly = both.withColumn("risk_category", category).where("NOT assessed").groupBy(F.col("day").alias("month"), "risk_category")
+    monthly = monthly.agg(F.count(F.lit(1)).alias("tickers"), F.avg("r").alias("return_pct"))
+    growth = F.product(1 + F.col("return_pct") / 100).over(Window.partitionBy("risk_category").orderBy("month"))
+    return monthly.withColumn("growth_of_100", 100 * growth)

@@ -158,7 +158,7 @@ def read_documents(files: DataFrame, key: str = "doc_id", key_type: str = "bigin
                 })
 
     each = files.select("part", "path", "index_path", "first_token")
-    each = each.repartition(F.col("part"))
+    each = each.repartition(max(1, each.count()))  # a task per file, whatever their size in this table
     return each.mapInPandas(read, f"key {key_type}, start long, n_tokens long, ids_crc32 long").withColumnRenamed("key", key)
 
 

@@ -75,18 +75,21 @@ def label_model(votes: np.ndarray, hint: np.ndarray, rounds: int = 20) -> tuple[
     two classes in which voters speak independently, but for those that correlate within a class: a voter
     that agrees with k others counts 1/k.
     """
-    p = np.clip(hint.astype(float), 0.05, 0.95)
+    p, together, total = np.clip(hint.astype(float), 0.05, 0.95), _gram(votes), votes.sum(0, dtype=float)
     share = np.ones(votes.shape[1])
     for _ in range(rounds):
-        rates = [(votes.T @ q + 0.5) / (q.sum() + 1) for q in (1 - p, p)]
-        rates = [np.clip(r, 1e-4, 1 - 1e-4) for r in rates]
-        residual = votes - np.outer(p, rates[1]) - np.outer(1 - p, rates[0])
-        spread = np.sqrt((residual**2).sum(0)) + 1e-9
-        correlation = np.abs(residual.T @ residual) / np.outer(spread, spread)
+        classes = np.column_stack([1 - p, p])
+        spoken_in = np.column_stack([total - p @ votes, p @ votes])
+        rates = np.clip((spoken_in + 0.5) / (classes.sum(0) + 1), 1e-4, 1 - 1e-4)
+        # products of what is left of two voters' votes once each class's rates are taken off, without a second table of votes
+        expected = spoken_in @ rates.T
+        residual = together - expected - expected.T + rates @ (classes.T @ classes) @ rates.T
+        spread = np.sqrt(np.maximum(np.diag(residual), 0)) + 1e-9
+        correlation = np.abs(residual) / np.outer(spread, spread)
         share = 1 / np.maximum(np.where(correlation > 0.5, correlation, 0).sum(1), 1)
-        spoken = np.log(rates[1] / rates[0]) * share
+        spoken = np.log(rates[:, 1] / rates[:, 0]) * share
         prior = np.clip(p.mean(), 1e-3, 1 - 1e-3)
-        z = np.log(prior / (1 - prior)) + votes @ spoken + np.where(hint > 0, 6.0, -6.0)
+        z = np.log(prior / (1 - prior)) + votes @ spoken.astype(np.float32) + np.where(hint > 0, 6.0, -6.0)
         new = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
         if np.abs(new - p).max() < 1e-4:
             break
@@ -94,17 +97,26 @@ def label_model(votes: np.ndarray, hint: np.ndarray, rounds: int = 20) -> tuple[
     return p, share
 
 
+def _gram(x: np.ndarray, weight: np.ndarray | None = None, rows: int = 1024) -> np.ndarray:
+    """``x.T @ diag(weight) @ x``, a block of rows at a time."""
+    out = np.zeros((x.shape[1], x.shape[1]))
+    for a in range(0, len(x), rows):
+        block = x[a : a + rows].astype(float)
+        out += block.T @ (block if weight is None else block * weight[a : a + rows, None])
+    return out
+
+
 def linear_classifier(votes: np.ndarray, labels: np.ndarray, ridge: float = 0.05, steps: int = 25) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by Newton's method: weights and intercept."""
-    x = np.hstack([votes, np.ones((len(votes), 1))])
+    x = np.hstack([votes, np.ones((len(votes), 1), votes.dtype)])
     penalty = np.full(x.shape[1], ridge)
     penalty[-1] = 1e-3
     w = np.zeros(x.shape[1])
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (labels - p) - penalty * w)
+        p = 1 / (1 + np.exp(-np.clip(x @ w.astype(x.dtype), -30, 30).astype(float)))
+        step = np.linalg.solve(_gram(x, p * (1 - p)) + np.diag(penalty), (labels - p).astype(x.dtype) @ x - penalty * w)
         w += step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-5:
             break
     return w[:-1], float(w[-1])
 
@@ -142,7 +154,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
             yield pd.DataFrame({"_key": batch["_key"].astype(str), "y": batch["_y"], "spoken": spoken})
 
     found = rows.mapInPandas(vote, "_key string, y int, spoken array<int>").toPandas().sort_values(["_key", "y"], kind="stable")
-    votes = np.zeros((len(found), len(voters)))
+    votes = np.zeros((len(found), len(voters)), np.float32)
     for i, spoken in enumerate(found["spoken"]):
         votes[i, spoken] = 1
     posterior, _ = label_model(votes, found["y"].to_numpy())

@@ -222,7 +222,7 @@ def read_archives(files: DataFrame, with_payload: bool = True) -> DataFrame:
                         held, size = [], 0
             yield _frame(held, columns)
 
-    spread = files.select("path").repartition("path")
+    spread = files.select("path").repartition(max(1, files.count()))  # a task per archive, whatever their size in this table
     return spread.mapInPandas(read, schema + ", payload binary" * with_payload)
 
 

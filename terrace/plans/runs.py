@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from terrace.plans import scenarios as SC
 from terrace.plans import silver as S
 from terrace.plans import studies as ST
 from terrace.operators import quality as Q
+from terrace.operators.masking import masked
 from terrace.session import run_dir
 from terrace.streaming import incremental as INC
 from terrace.functions import columns as C
@@ -587,3 +589,22 @@ def esg_screen_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
 def audited_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check new silver tables and publish those that pass; one row per check."""
     return AU.audited_refresh(spark, RF.Sources.read(spark, source_dir), run_dir(spark, "published"))
+
+
+# ---------------------------------------------------------------- personal data
+
+# Session setting that holds the secret key of masked values; without it each run has a key of its own.
+MASKING_KEY = "spark.terrace.masking.key"
+
+
+def personal_data_masking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored texts and web pages with their personal data masked, ready to be shared."""
+    key = spark.conf.get(MASKING_KEY, None) or secrets.token_hex(32)
+    texts = [("documents", "doc_id", "text"), ("pages", "page_id", "html")]
+    parts = [
+        spark.read.parquet(raw.source_path(source_dir, table)).select(F.lit(table).alias("source_table"), F.col(row).cast("long").alias("row_id"), masked(text, key).alias("m"))
+        for table, row, text in texts
+    ]
+    return parts[0].unionByName(parts[1]).select(
+        "source_table", "row_id", F.col("m.text").alias("masked_text"), "m.emails", "m.cards", "m.phones", "m.ips"
+    )

@@ -4,7 +4,8 @@ Two sets that are similar enough share a shingle among the first few of each, in
 rarest first, so the lists of documents by leading shingle stay short. Lists are skipped by position: a document
 whose first shared shingle comes late has too many others to be similar. Sets also answer for one another: every
 document in a list is first held against one leader. Documents linked to the same leader are in one component, and are
-not compared with each other again; only what lies in different components is.
+not compared with each other again; only what lies in different components is. Where that leaves many pairs, single members
+speak for their components first, so that groups of near copies grow together before the rest is compared.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ BATCH_COPIES = 4
 SKETCH_WORDS = 16
 #: Most document ids to broadcast when texts are read again; beyond it Spark joins as it sees fit.
 BROADCAST_IDS = 1_000_000
+#: Pairs left for each member of a list, beyond which the components in it are first held against each other by single members.
+PAIRS_A_MEMBER = 4
 #: Texts whose words one worker holds at a time.
 TEXTS_AT_ONCE = 500
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -158,6 +161,22 @@ def verified(pairs: DataFrame, rows: DataFrame, n: int, percent: int, folder: st
     return stored(pairs.join(a, "a").join(b, "b").mapInPandas(compare, "a long, b long"), f"{folder}/links")
 
 
+def parted_lists(rest: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Each list's components with a member to speak for them, and the lists that hold several components.
+
+    The latter come with their members, the pairs between their components, and their largest component (``main``). Other
+    turns and lists choose other speakers, so that one odd member does not keep two groups of near copies apart.
+    """
+    parts = rest.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("size"), F.min_by("id", F.xxhash64("shingle", "id", F.lit(turn))).alias("id"))
+    members, size = F.sum("size"), F.col("size").cast("double")
+    split = parts.groupBy("shingle").agg(
+        members.alias("members"),
+        ((members.cast("double") * members - F.sum(size * size)) / 2).alias("pairs"),
+        F.max_by(F.struct("component", "id"), F.struct("size", "component")).alias("main"),
+    )
+    return parts, split.filter("pairs > 0")
+
+
 def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """Per document: key, n_shingles (size of its set) and component_id, the smallest key it is linked to directly or through others.
 
@@ -188,8 +207,20 @@ def similar_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     # what is in different components by now is compared within the lists that hold both
     joined = stored(connected_components(led, f"{folder}/led/components"), f"{folder}/joined")
-    rest = listed.filter("members > 2").select("shingle", "id", "at").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = rest.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    listed = listed.filter("members > 2").select("shingle", "id", "at")
+    turn, before = 0, float("inf")
+    while True:
+        rest = listed.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        parts, split = parted_lists(rest, turn)
+        pairs, members = split.agg(F.sum("pairs"), F.sum("members")).head()
+        if not pairs or pairs <= PAIRS_A_MEMBER * members or pairs > before / 4:
+            break
+        turn, before = turn + 1, pairs
+        bridges = parts.join(split, "shingle").filter("component <> main.component").select("id", F.col("main.id").alias("id2")).distinct()
+        bridges = bridges.join(about, "id").join(other, "id2").filter(_sketches_agree(percent)).select(F.col("id").alias("a"), F.col("id2").alias("b"))
+        bridges = verified(bridges, rows, n, percent, f"{folder}/bridges{turn}")
+        links = joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(bridges)
+        joined = stored(connected_components(links, f"{folder}/bridges{turn}/components"), f"{folder}/joined{turn}")
     rest = stored(rest.join(split.select("shingle"), "shingle", "left_semi").join(about, "id"), f"{folder}/rest")
     again = rest.select("shingle", *[F.col(c).alias(f"{c}2") for c in ("id", "at", "component", "size", "sketch")])
     pairs = rest.join(again, "shingle")

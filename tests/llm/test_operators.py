@@ -98,6 +98,27 @@ def test_similar_components_equal_brute_force(docs, n, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_groups_of_near_copies_grow_together_by_single_members(spark, monkeypatch):
+    """Made-up near copies, each like its neighbours but not like the first, end in the same groups whether or not members speak for components."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join(f"x{j}" if 0 <= j - i < 10 else w for j, w in enumerate(base)) for i in range(40)]
+    texts += [" ".join(base[:30] + [f"y{rng.random()}" for _ in range(40)]) for _ in range(10)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    sets = [{tuple(t.split()[k : k + 3]) for k in range(len(t.split()) - 2)} for t in texts]
+    root = list(range(len(texts)))
+    for i, j in combinations(range(len(texts)), 2):
+        if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+            low, high = sorted((root[i], root[j]))
+            root = [low if r == high else r for r in root]
+    turns, parted = [], jaccard.parted_lists
+    monkeypatch.setattr(jaccard, "parted_lists", lambda rest, turn: turns.append(turn) or parted(rest, turn))
+    for limit in (0, 10**9):
+        monkeypatch.setattr(jaccard, "PAIRS_A_MEMBER", limit)
+        assert {r.doc_id: r.component_id for r in jaccard.similar_components(rows, n=3, percent=75).collect()} == dict(enumerate(root))
+    assert max(turns) >= 1 and turns[-1] == 0
+
+
 def test_sequences_survive_the_round_trip(docs, tmp_path):
     path = _tokenizer("byte_bpe_50k.json")
     found = {r.doc_id: r for r in token_files.encode_to_files(docs, path, str(tmp_path)).collect()}

@@ -263,3 +263,27 @@ def test_empty_tables_give_empty_results(empty, spark, tmp_path):
         spot_signatures.fingerprints(empty), toxicity.score(empty, toxicity.fit(empty, labels)), url_filter.filter_urls(empty.withColumn("url", F.col("text")), []),
     ):
         assert result.count() == 0
+
+
+def test_long_texts_that_differ_are_told_apart_without_reading_them_again(spark, monkeypatch):
+    # made-up texts: long ones that share their rare opening words only, and one near copy
+    words = lambda seed: [f"w{v}" for v in np.random.default_rng(seed).integers(0, 10**6, 4000)]
+    texts = [words(0)[:40] + words(seed)[40:] for seed in range(1, 9)]
+    texts.append(texts[0][:-20] + ["end"])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    read, of_pairs = [], jaccard._of_pairs
+    monkeypatch.setattr(jaccard, "_of_pairs", lambda rows, pairs: read.extend(pairs.collect() if "text" in rows.columns else []) or of_pairs(rows, pairs))
+    found = {r.doc_id: r.component_id for r in jaccard.similar_components(docs, n=3, percent=75).collect()}
+    assert found == {**{i: i for i in range(8)}, 8: 0}
+    assert [sorted(p) for p in read] == [[0, 8]]
+
+
+def test_folded_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(5)
+    for size, other in ((1500, 1500), (2000, 2100), (4000, 4200), (9000, 1100)):
+        x = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
+        y = np.unique(np.concatenate([x[: other // 2], rng.integers(0, 2**63, other - other // 2).astype(np.uint64)]))
+        apart, sketches = len(np.setxor1d(x, y)), (jaccard.wide_sketch(x), jaccard.wide_sketch(y))
+        # different bits are half of the narrower sketch at most, on average
+        shown = min(0.25 * apart, 0.4 * 8 * min(map(len, sketches)))
+        assert shown < jaccard.least_difference(*sketches) <= apart

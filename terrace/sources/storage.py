clustered_quotes_write: compute the rows once for all passes over them

Symptom: storing a table clustered on several columns ran the whole chain that makes its rows four times.
Evidence: Spark's event log shows three scans of the source and its shuffles, for the date buckets, the ticker buckets and the write, and the window functions once more to sample the bounds of the files.
Fix: the rows are computed once and kept on the executors' disks until the table is written; each pass reads only the columns it needs from there.
Effect: at 1 GB of input CPU 1100 -> 788 s, shuffle 4.90 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 4.99 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4785 -> 3136 s, shuffle 29.63 -> 15.31 GB, spill 0.00 -> 0.00 GB, read 23.40 -> 29.64 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 273 -> 268 MB; with hot keys, at 1 GB of input CPU 928 -> 672 s, shuffle 4.09 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 4.39 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from hashlib import md5
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -262,16 +263,26 @@ def zorder_write(
     Rows are range-partitioned on a Z-order key and sorted by it inside each
     file, so each file covers a compact box of the column space and Parquet's
     per-file min and max statistics can prune files on each column.
+
+    The buckets of each column and the bounds of the files all need a pass over
+    the rows, so ``df`` is computed once and kept on the executors' disks until
+    the table is written.
     """
-    keyed, key, helpers = zorder_key(df, cols)
-    parts = n_files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clustered = (
-        keyed.withColumn("__zkey", key)
-        .repartitionByRange(parts, "__zkey")
-        .sortWithinPartitions("__zkey")
-        .select(*df.columns)
-    )
-    return write_table(clustered, path, "overwrite", fmt)
+    kept = df.storageLevel != StorageLevel.NONE
+    rows = df if kept else df.persist(StorageLevel.DISK_ONLY)
+    try:
+        keyed, key, helpers = zorder_key(rows, cols)
+        parts = n_files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        clustered = (
+            keyed.withColumn("__zkey", key)
+            .repartitionByRange(parts, "__zkey")
+            .sortWithinPartitions("__zkey")
+            .select(*df.columns)
+        )
+        return write_table(clustered, path, "overwrite", fmt)
+    finally:
+        if not kept:
+            rows.unpersist()
 
 
 def _create_layer_database(spark: SparkSession, root: str, layer: str) -> None:

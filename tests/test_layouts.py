@@ -1,8 +1,10 @@
 """Stored layouts: file skipping, file counts, folder placement; content never changes."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from terrace.plans import gold as G
@@ -49,6 +51,25 @@ def test_zorder_files_skip_on_ticker_and_on_date(spark, sf_dir, tmp_path):
     assert ticker_share <= 0.5 and date_share <= 0.5
 
 
+def test_zorder_write_computes_its_rows_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        computed.add(1)
+        return row
+
+    given = [(f"T{i % 7}" if i % 9 else None, dt.date(2024, 1, 1 + i % 28) if i % 11 else None, i % 50) for i in range(400)]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(given, 4).map(counted), "ticker string, day date, n int")
+    st.zorder_write(df, str(tmp_path / "t"), ["ticker", "day"], n_files=4)
+    assert computed.value == len(given)
+    assert rows(st.read_table(spark, str(tmp_path / "t"))) == sorted(given, key=_key)
+    assert df.storageLevel == StorageLevel.NONE
+    df.persist()
+    st.zorder_write(df, str(tmp_path / "again"), ["ticker", "day"], n_files=4)
+    assert df.storageLevel != StorageLevel.NONE  # rows that the caller keeps stay kept
+    df.unpersist()
+
+
 def test_compaction_caps_files_and_keeps_source(spark, small_dir, tmp_path):
     src, dst = str(tmp_path / "src"), str(tmp_path / "dst")
     st.write_table(B.bronze_quotes(raw.quotes(spark, small_dir)).repartition(7), src)
